@@ -58,3 +58,14 @@ def assert_same(spark_df, expected_cols, expected_rows, name=""):
         extra = [r for r in got if r not in want][:3]
         missing = [r for r in want if r not in got][:3]
         raise AssertionError(f"{name}: {len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}")
+
+
+def explain_text(df, mode: str = "formatted") -> str:
+    """The text that ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
