@@ -181,6 +181,8 @@ def merge_load_stream(
     initial: DataFrame,
     root: str,
     checkpoint: str,
+    spec=VEHICLE_SPEC,
+    load_col: str = LOAD_COL,
 ) -> list:
     """Merge each arriving staged load into the dimension, publishing after each load.
 
@@ -196,16 +198,16 @@ def merge_load_stream(
         base = latest_snapshot(spark, root, below=batch_id, schema=schema)
         dim = base if base is not None else initial
         profiles = {
-            r[LOAD_COL]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
-            for r in profile_loads(batch, VEHICLE_KEY, by=[LOAD_COL]).collect()
+            r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
+            for r in profile_loads(batch, spec.key, by=[load_col]).collect()
         }
         for seq in sorted(profiles):
-            stage = batch.where(F.col(LOAD_COL) == F.lit(seq)).select(*VEHICLE_STAGING_COLUMNS)
-            step = apply_load(dim, stage, VEHICLE_SPEC, profile=profiles[seq])
+            stage = batch.where(F.col(load_col) == F.lit(seq)).select(*spec.columns)
+            step = apply_load(dim, stage, spec, profile=profiles[seq])
             if step.status == "rejected":
                 skipped.append(seq)
             dim = step.dimension.checkpoint(eager=True) if step.status == "merged" else dim
-        dim.select(*VEHICLE_DIMENSION_COLUMNS).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        dim.select(*spec.dimension_columns).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     run_available(load_stream.writeStream.foreachBatch(apply), checkpoint)
     return skipped
