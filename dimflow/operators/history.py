@@ -14,7 +14,6 @@ from dimflow.operators.scd import (
     ScdSpec,
     apply_load,
     profile_loads,
-    stamp_new_versions,
     ts_literal,
 )
 
@@ -110,22 +109,22 @@ def rebuild_history(loads: DataFrame, spec: ScdSpec, order: Sequence[str]) -> Da
     )
 
     # Non-NULL keys: one row per first run of a version, taken at the run's last load.
-    keyed = seq.where(
-        F.col(k).isNotNull() & (F.col("_run_first") == F.col("_first_of_version")) & (F.col("_pos") == F.col("_run_last"))
-    )
-    keyed = keyed.select(
-        *[F.col(c) if c in attrs else F.col(f"_ins.{c}").alias(c) for c in spec.columns],
-        F.col(f"_ins.{spec.created}").alias("_created_at_insert"),
-        F.col("_next"),
-    )
-    start = F.greatest(F.coalesce(F.col(v), F.col("_created_at_insert")), ts_literal(spec.floor))
-    keyed = keyed.select(
-        *[F.col(c) for c in spec.columns],
+    # NULL keys: each distinct version once, from its first load, left current.
+    # Both kinds are selected and shaped in one projection, so the windows run once.
+    null_key = F.col(k).isNull()
+    keep = (
+        ~null_key & (F.col("_run_first") == F.col("_first_of_version")) & (F.col("_pos") == F.col("_run_last"))
+    ) | (null_key & (F.col("_pos") == F.col("_first_of_version")))
+
+    def inserted(c):
+        return F.when(null_key, F.col(c)).otherwise(F.col(f"_ins.{c}"))
+
+    created_at_insert = inserted(spec.created) if spec.created in inserting_cols else F.col(spec.created)
+    start = F.greatest(F.coalesce(F.col(v), created_at_insert), ts_literal(spec.floor))
+    open_row = null_key | F.col("_next").isNull()
+    return seq.where(keep).select(
+        *[F.col(c) if c in attrs else inserted(c).alias(c) for c in spec.columns],
         start.alias(spec.valid_from),
-        F.when(F.col("_next").isNull(), ts_literal(spec.open_end)).otherwise(F.col("_next.v")).alias(spec.valid_to),
-        F.col("_next").isNull().alias(spec.is_current),
+        F.when(open_row, ts_literal(spec.open_end)).otherwise(F.col("_next.v")).alias(spec.valid_to),
+        open_row.alias(spec.is_current),
     )
-
-    # NULL keys: each distinct version once, from its first load, left current.
-    null_key = seq.where(F.col(k).isNull() & (F.col("_pos") == F.col("_first_of_version")))
-    return keyed.unionByName(stamp_new_versions(null_key, spec))
