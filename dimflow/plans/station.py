@@ -106,7 +106,9 @@ def register_station_landing(spark: SparkSession, path: str, database: str | Non
     """Catalog table ``prefix + folder name`` over a station landing folder, partition
     columns declared as strings and all partitions recovered."""
     name = prefix + os.path.basename(path.rstrip("/"))
-    return register_dataset(spark, path, name, {p: "string" for p in INGEST_PARTS}, database=database, merge_schema=False)
+    return register_dataset(
+        spark, path, name, {p: "string" for p in INGEST_PARTS}, database=database, schema=station_landing_schema()
+    )
 
 
 def landing_to_staging(spark: SparkSession, landing_table: str, staging_table: str, **sink) -> RunResult:

@@ -24,6 +24,7 @@ from dimflow.schema import (
     VEHICLE_SOURCE_TYPES,
     VEHICLE_STAGING_COLUMNS,
     VEHICLE_STAGING_MAP,
+    vehicle_source_schema,
     vehicle_staging_schema,
 )
 from dimflow.session import load_table, new_work_dir
@@ -96,7 +97,10 @@ def register_vehicle_landing(spark: SparkSession, path: str, database: str | Non
     """Catalog table ``prefix + folder name`` over a vehicle landing folder of any schema
     vintages: file schemas merged, int partition columns, all partitions recovered."""
     name = prefix + os.path.basename(path.rstrip("/"))
-    return register_dataset(spark, path, name, {p: "int" for p in INGEST_PARTS}, database=database, merge_schema=True)
+    return register_dataset(
+        spark, path, name, {p: "int" for p in INGEST_PARTS}, database=database, merge_schema=True,
+        empty_schema=vehicle_source_schema(),
+    )
 
 
 # ---------------------------------------------------------------------------------------
