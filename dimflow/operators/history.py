@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from dimflow.operators.scd import (
     ts_literal,
 )
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_store(df: DataFrame) -> DataFrame:
     """Store a dimension between loads with a reliable checkpoint (cuts the lineage, so the
@@ -30,6 +34,7 @@ class ReplayResult:
     merged: list = field(default_factory=list)
     skipped: list = field(default_factory=list)
     empty: list = field(default_factory=list)
+    summary: list = field(default_factory=list)
 
 
 def replay_loads(
@@ -40,12 +45,15 @@ def replay_loads(
     store: Callable[[DataFrame], DataFrame] = checkpoint_store,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_load: Callable[[object, DataFrame], None] | None = None,
+    summarize: bool = False,
 ) -> ReplayResult:
     """Merge every load of ``loads`` in ascending ``load_col`` order, each against the
     dimension left by the one before. Loads repeating a non-NULL key are skipped whole.
 
     All loads are profiled in one aggregate pass first. The dimension is stored with
-    ``store`` after each merge; ``on_load(load, dimension)`` can publish it.
+    ``store`` after each merge; ``on_load(load, dimension)`` can publish it. With
+    ``summarize``, ``summary`` lists per load (load, status, rows, closed, overwritten,
+    inserted), counted from the stored dimension.
     """
     profiles = {
         r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
@@ -55,14 +63,20 @@ def replay_loads(
     current = dim
     for seq in sorted(profiles):
         stage = loads.where(F.col(load_col) == F.lit(seq)).select(*spec.columns)
-        step = apply_load(current, stage, spec, broadcast_limit_bytes, profile=profiles[seq])
-        if step.status == "rejected":
-            result.skipped.append(seq)
-            continue
-        if step.status == "empty":
-            result.empty.append(seq)
+        step = apply_load(current, stage, spec, broadcast_limit_bytes, profile=profiles[seq], with_change=summarize)
+        if step.status in ("rejected", "empty"):
+            (result.skipped if step.status == "rejected" else result.empty).append(seq)
+            if summarize:
+                result.summary.append((seq, step.status, profiles[seq].rows, 0, 0, 0))
+            log.info("load %s %s", seq, step.status)
             continue
         current = store(step.dimension)
+        if summarize:
+            counts = {r[0]: r[1] for r in current.groupBy("change").count().collect() if r[0] is not None}
+            result.summary.append(
+                (seq, "merged", profiles[seq].rows, counts.get("closed", 0), counts.get("overwritten", 0), counts.get("inserted", 0))
+            )
+            current = current.drop("change")
         result.merged.append(seq)
         if on_load is not None:
             on_load(seq, current)

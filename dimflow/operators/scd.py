@@ -278,6 +278,7 @@ def apply_load(
     spec: ScdSpec,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
     profile: LoadProfile | None = None,
+    with_change: bool = False,
 ) -> MergeResult:
     """Check a load, then merge it.
 
@@ -291,5 +292,5 @@ def apply_load(
     if profile.empty:
         return MergeResult("empty", dim, profile)
     use_broadcast = profile.bytes <= broadcast_limit_bytes
-    merged = merge_dimension(dim, stage.select(*spec.columns), spec, broadcast=use_broadcast)
+    merged = merge_dimension(dim, stage.select(*spec.columns), spec, broadcast=use_broadcast, with_change=with_change)
     return MergeResult("merged", merged, profile, broadcast=use_broadcast)

@@ -173,6 +173,18 @@ def vehicle_dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_all_loads(spark, data_dir).dimension
 
 
+def vehicle_replay_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged load, in replay order: whether it was merged, skipped (repeated key) or
+    empty, its rows, and how many dimension rows it closed, overwrote and inserted."""
+    dim = vehicle_dimension(spark, data_dir)
+    loads = staged_loads(spark, data_dir)
+    result = replay_loads(dim, loads, VEHICLE_SPEC, load_col=LOAD_COL, summarize=True)
+    return spark.createDataFrame(
+        result.summary,
+        "load_seq int, status string, rows long, closed long, overwritten long, inserted long",
+    )
+
+
 def vehicle_fleet_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles with a valid version at 23:59:59 UTC of each month end, March to June 2026,
     after all staged loads are merged."""

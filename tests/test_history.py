@@ -83,3 +83,17 @@ def test_backfill_on_landing_matches_model(spark, data_root):
     want = _sort([tuple(r[c] for c in VEHICLE_DIMENSION_COLUMNS) for r in dim])
     have = _sort([tuple(r) for r in got.collect()])
     assert have == want
+
+
+def test_replay_summary_agrees_with_single_steps(spark, data_root):
+    from dimflow.plans import dimension
+
+    d = os.path.join(data_root, "sf0.001")
+    summary = {r.load_seq: r for r in dimension.vehicle_replay_load_summary(spark, d).collect()}
+    first = summary[min(summary)]
+    if first.status == "merged":
+        assert first.closed == dimension.vehicle_scd_close_changed(spark, d).count()
+        assert first.inserted == dimension.vehicle_scd_unseen_versions(spark, d).count()
+        assert first.overwritten == dimension.vehicle_dimension_snapshot_diff(spark, d).where("change = 'overwritten'").count()
+    skipped = {r.load_seq for r in dimension.vehicle_staging_duplicate_keys(spark, d).select("load_seq").distinct().collect()}
+    assert {k for k, r in summary.items() if r.status == "rejected"} == skipped
