@@ -69,12 +69,31 @@ def null_safe_differs(left: Column, right: Column) -> Column:
     return ~left.eqNullSafe(right)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def text_of(col: Column | str, data_type: T.DataType) -> Column:
     """A value rendered as text: integers in decimal; timestamps in UTC as
-    'YYYY-MM-DD HH:MM:SS' plus '.' and the fraction without trailing zeros when non-zero."""
+    'YYYY-MM-DD HH:MM:SS' plus '.' and the fraction without trailing zeros when non-zero
+    (independent of the session time zone)."""
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(data_type, T.TimestampType):
-        base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
+        us = F.unix_micros(c)
+        rem = F.pmod(us, F.lit(_MICROS_PER_DAY))
+        two = lambda x: F.lpad(x.cast("string"), 2, "0")
+        clock = F.concat_ws(
+            ":",
+            two(F.floor(rem / 3_600_000_000)),
+            two(F.pmod(F.floor(rem / 60_000_000), F.lit(60))),
+            two(F.pmod(F.floor(rem / 1_000_000), F.lit(60))),
+        )
+        base = F.concat(utc_date(c).cast("string"), F.lit(" "), clock)
+        frac = F.regexp_replace(F.lpad(F.pmod(rem, F.lit(1_000_000)).cast("string"), 6, "0"), "0+$", "")
         return F.when(c.isNotNull(), F.when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac)))
     return c.cast("string")

@@ -16,9 +16,7 @@ from dimflow.operators.scd import (
     ScdSpec,
     apply_load,
     close_changed,
-    merge_dimension,
     overwrite_unchanged,
-    profile_load,
     profile_loads,
     ts_literal,
     unseen_versions,
@@ -117,18 +115,17 @@ def vehicle_staging_to_dimension(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def vehicle_dimension_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows inserted, closed or overwritten by merging load 1 into the dimension."""
+    """Rows inserted, closed or overwritten by merging load 1 into the dimension.
+
+    A rejected or empty load changes nothing, so it lists no rows.
+    """
     dim = vehicle_dimension(spark, data_dir)
     stage = staged_load(spark, data_dir)
-    profile = profile_load(stage, VEHICLE_KEY)
-    if profile.rejected or profile.empty:
-        return merge_dimension(dim, stage.limit(0), VEHICLE_SPEC, with_change=True).where("false").select(
-            "change", VEHICLE_KEY, VEHICLE_TRACKED, "valid_from", "valid_to", "is_current"
-        )
-    merged = merge_dimension(dim, stage, VEHICLE_SPEC, broadcast=profile.bytes <= 64 * 1024 * 1024, with_change=True)
-    return merged.where(F.col("change").isNotNull()).select(
-        "change", VEHICLE_KEY, VEHICLE_TRACKED, "valid_from", "valid_to", "is_current"
-    )
+    result = apply_load(dim, stage, VEHICLE_SPEC, with_change=True)
+    cols = ["change", VEHICLE_KEY, VEHICLE_TRACKED, "valid_from", "valid_to", "is_current"]
+    if result.status != "merged":
+        return dim.select(F.lit(None).cast("string").alias("change"), *cols[1:]).where(F.lit(False))
+    return result.dimension.where(F.col("change").isNotNull()).select(*cols)
 
 
 def vehicle_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,20 +187,24 @@ def vehicle_fleet_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     after all staged loads are merged."""
     dim = replay_all_loads(spark, data_dir).dimension
     ends = [dt.datetime(2026, m, d, 23, 59, 59, tzinfo=UTC) for m, d in ((3, 31), (4, 30), (5, 31), (6, 30))]
-    instants = spark.createDataFrame([(e,) for e in ends], "month_end timestamp")
-    return month_end_counts(dim, instants)
+    return month_end_counts(spark, dim, ends)
 
 
-def month_end_counts(dim: DataFrame, instants: DataFrame) -> DataFrame:
+def month_end_counts(spark: SparkSession, dim: DataFrame, instants: list[dt.datetime]) -> DataFrame:
     """Distinct non-NULL keys having a row valid at each instant (valid_from <= t < valid_to).
 
-    The instants are a handful of rows and are broadcast; the dimension is only scanned.
+    Each row is matched against the short list of instants in place (a filtered array,
+    exploded), so there is no join; the distinct count is a two-level aggregation.
     """
-    live = dim.where(F.col(VEHICLE_KEY).isNotNull() & F.col("valid_to").isNotNull()).select(VEHICLE_KEY, "valid_from", "valid_to")
-    t = F.broadcast(instants)
-    hits = live.join(t, (live["valid_from"] <= t["month_end"]) & (t["month_end"] < live["valid_to"]), "inner")
+    ts = F.array(*[ts_literal(t) for t in instants])
+    live = dim.where(F.col(VEHICLE_KEY).isNotNull() & F.col("valid_to").isNotNull())
+    hits = live.select(
+        VEHICLE_KEY,
+        F.explode(F.filter(ts, lambda t: (F.col("valid_from") <= t) & (t < F.col("valid_to")))).alias("month_end"),
+    )
     counted = hits.groupBy("month_end").agg(F.count_distinct(VEHICLE_KEY).alias("vehicles"))
-    return instants.join(counted, "month_end", "left").select(
+    wanted = spark.createDataFrame([(t,) for t in instants], "month_end timestamp")
+    return wanted.join(counted, "month_end", "left").select(
         "month_end", F.coalesce(F.col("vehicles"), F.lit(0)).cast("long").alias("vehicles")
     )
 

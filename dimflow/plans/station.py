@@ -12,10 +12,10 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.functions.columns import ingest_date_parts
+from dimflow.functions.columns import ingest_date_parts, utc_date
 from dimflow.operators.dedup import latest_per_key, row_fingerprint
 from dimflow.schema import (
     INGEST_PARTS,
@@ -276,7 +276,7 @@ def station_file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         "path",
         "folder_date",
         "modified_at",
-        F.datediff(F.to_date(F.col("modified_at")), F.col("folder_date")).cast("int").alias("lag_days"),
+        F.datediff(utc_date(F.col("modified_at")), F.col("folder_date")).cast("int").alias("lag_days"),
     )
 
 

@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimflow.functions.columns import composite_key
+from dimflow.functions.columns import composite_key, utc_date
 from dimflow.operators.conform import conform, ensure_columns
 from dimflow.operators.dedup import latest_per_key, row_fingerprint
 from dimflow.schema import (
     INGEST_PARTS,
     VEHICLE_KEY,
     VEHICLE_KEY_PARTS,
-    VEHICLE_LATER_COLUMNS,
     VEHICLE_SOURCE_TYPES,
     VEHICLE_STAGING_COLUMNS,
     VEHICLE_STAGING_MAP,
@@ -56,7 +55,7 @@ def conform_vehicles(landing: DataFrame, keep_ingest_parts: bool = True) -> Data
     )
 
 
-def raw_vehicle_key(landing: DataFrame):
+def raw_vehicle_key(landing: DataFrame | None = None):
     """The vehicle key of a raw landing row, NULL when it comes out empty."""
     return F.nullif(composite_key(*VEHICLE_KEY_PARTS), F.lit(""))
 
@@ -280,7 +279,7 @@ def vehicle_drop_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("n").alias("rows"),
             F.count_distinct(VEHICLE_KEY).alias("vehicles"),
-            F.sum(F.when(F.to_date("ingest_timestamp") > _partition_date(), F.col("n")).otherwise(0)).alias("late_rows"),
+            F.sum(F.when(utc_date(F.col("ingest_timestamp")) > _partition_date(), F.col("n")).otherwise(0)).alias("late_rows"),
             (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
             F.max("schema_columns").cast("int").alias("schema_columns"),
         )

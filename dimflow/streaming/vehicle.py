@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +10,7 @@ from dimflow.operators.dedup import row_fingerprint
 from dimflow.operators.scd import apply_load, profile_loads, LoadProfile
 from dimflow.plans.dimension import LOAD_COL, VEHICLE_SPEC
 from dimflow.plans.vehicle import conform_vehicles, landing_to_vehicle_staging, raw_vehicle_key
-from dimflow.schema import INGEST_PARTS, VEHICLE_DIMENSION_COLUMNS, VEHICLE_KEY, VEHICLE_STAGING_COLUMNS
+from dimflow.schema import INGEST_PARTS, VEHICLE_KEY, VEHICLE_STAGING_COLUMNS
 from dimflow.streaming.sources import run_available
 
 # ---------------------------------------------------------------------------------------
@@ -75,7 +73,7 @@ def upsert_staging_stream(
     schema = updates.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, staging_root, below=batch_id, schema=schema)
+        previous = previous_snapshot(spark, staging_root, batch_id, schema)
         merged = upsert(previous, batch, VEHICLE_KEY) if previous is not None else batch
         merged.write.mode("overwrite").parquet(f"{staging_root}/batch={batch_id}")
 
@@ -100,6 +98,22 @@ def snapshot_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
+def previous_snapshot(spark: SparkSession, root: str, batch_id: int, schema: T.StructType):
+    """The snapshot the batch before ``batch_id`` wrote, or None for the first batch.
+
+    Batches that write a snapshot every time are numbered consecutively, so this is
+    normally ``batch=<id - 1>``; the folder is only listed when that snapshot is absent.
+    """
+    if batch_id <= 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/batch={batch_id - 1}")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    return latest_snapshot(spark, root, below=batch_id, schema=schema)
+
+
 def latest_snapshot(spark: SparkSession, root: str, below: int | None = None, schema: T.StructType | None = None):
     """The newest complete snapshot under ``root`` (before batch ``below``), or None."""
     batches = [b for b in snapshot_batches(spark, root) if below is None or b < below]
@@ -195,7 +209,7 @@ def merge_load_stream(
     schema = initial.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base = latest_snapshot(spark, root, below=batch_id, schema=schema)
+        base = previous_snapshot(spark, root, batch_id, schema)
         dim = base if base is not None else initial
         profiles = {
             r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))

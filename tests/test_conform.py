@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import composite_key, from_epoch_millis, ingest_date_parts, int_from_text, text_of

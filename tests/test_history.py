@@ -5,7 +5,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimflow.operators.history import rebuild_history, replay_loads
 from scd_model import merge as model_merge

@@ -6,7 +6,6 @@ import io
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimflow.plans.station import (
     inbound_to_landing,

@@ -4,7 +4,6 @@ shuffle plans."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimflow.operators.scd import (
     ScdSpec,
