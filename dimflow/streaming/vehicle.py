@@ -11,6 +11,7 @@ from dimflow.operators.scd import apply_load, profile_loads, LoadProfile
 from dimflow.plans.dimension import LOAD_COL, VEHICLE_SPEC
 from dimflow.plans.vehicle import conform_vehicles, landing_to_vehicle_staging, raw_vehicle_key
 from dimflow.schema import INGEST_PARTS, VEHICLE_KEY, VEHICLE_STAGING_COLUMNS
+from dimflow.sources.snapshots import publish
 from dimflow.streaming.sources import run_available
 
 # ---------------------------------------------------------------------------------------
@@ -61,13 +62,14 @@ def upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 
 def upsert_staging_stream(
-    spark: SparkSession, landing_stream: DataFrame, staging_root: str, checkpoint: str
+    spark: SparkSession, landing_stream: DataFrame, staging_root: str, checkpoint: str, view: str | None = None
 ) -> None:
     """Keep vehicle staging current: every micro-batch upserts the keys whose best row
     changed into a new staging snapshot ``<staging_root>/batch=<id>``.
 
     A batch rebuilds its snapshot from the previous batch's snapshot, so a retried batch
-    rewrites the same folder and is applied once.
+    rewrites the same folder and is applied once. ``view``, when given, is repointed to each
+    new snapshot after it is written.
     """
     updates = latest_per_vehicle_stream(landing_stream)
     schema = updates.schema
@@ -76,6 +78,8 @@ def upsert_staging_stream(
         previous = previous_snapshot(spark, staging_root, batch_id, schema)
         merged = upsert(previous, batch, VEHICLE_KEY) if previous is not None else batch
         merged.write.mode("overwrite").parquet(f"{staging_root}/batch={batch_id}")
+        if view:
+            publish(spark, f"{staging_root}/batch={batch_id}", view)
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
@@ -197,6 +201,7 @@ def merge_load_stream(
     checkpoint: str,
     spec=VEHICLE_SPEC,
     load_col: str = LOAD_COL,
+    view: str | None = None,
 ) -> list:
     """Merge each arriving staged load into the dimension, publishing after each load.
 
@@ -222,6 +227,8 @@ def merge_load_stream(
                 skipped.append(seq)
             dim = step.dimension.checkpoint(eager=True) if step.status == "merged" else dim
         dim.select(*spec.dimension_columns).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        if view:
+            publish(spark, f"{root}/batch={batch_id}", view)
 
     run_available(load_stream.writeStream.foreachBatch(apply), checkpoint)
     return skipped
