@@ -183,3 +183,21 @@ def test_odometer_quantiles_rank_error(spark, data_root, folder):
             lo = sum(1 for v in vals if v < est)
             hi = sum(1 for v in vals if v <= est)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_landing_to_staging_picks_a_latest_row_per_key(spark, data_root, folder):
+    from dimflow.schema import VEHICLE_STAGING_COLUMNS
+
+    d = os.path.join(data_root, folder)
+    staged = vehicle.vehicle_landing_to_staging(spark, d)
+    conformed = vehicle.vehicle_conformed_rows(spark, d)
+    date = F.struct("ingest_year", "ingest_month", "ingest_day")
+    latest = conformed.groupBy("vehicle_key").agg(F.max(date).alias("d"))
+    on_latest = conformed.join(latest, conformed["vehicle_key"].eqNullSafe(latest["vehicle_key"]) & (date == latest["d"]), "left_semi")
+    assert staged.count() == latest.count()
+    assert staged.select("vehicle_key").distinct().count() == staged.count()
+    matched = staged.join(
+        on_latest, [staged[c].eqNullSafe(on_latest[c]) for c in VEHICLE_STAGING_COLUMNS], "left_semi"
+    )
+    assert matched.count() == staged.count()
