@@ -74,3 +74,38 @@ def conform(
     return projected.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) if c in strings and c not in keep else F.col(c) for c in projected.columns]
     )
+
+
+def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Drop the named columns when present, then select ``keep`` in order (a missing ``keep``
+    column is an error)."""
+    out = df.drop(*[c for c in drop if c in df.columns])
+    return out.select(*keep) if keep is not None else out
+
+
+def cast_and_rename(df: DataFrame, mapping: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Map source columns to typed targets and discard the rest: ``mapping`` is
+    source -> (target, kind) with kinds string, int, bigint, timestamp or epoch_millis."""
+    return df.select(*[convert(df, src, kind).alias(dst) for src, (dst, kind) in mapping.items()])
+
+
+def blank_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn exact empty strings into NULL in the given (default: all string) columns."""
+    targets = set(columns) if columns is not None else {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in targets else F.col(c) for c in df.columns])
+
+
+def with_ingest_date(df: DataFrame, path_col: str = "path", drop_path: bool = True) -> DataFrame:
+    """Add the string ingest year, month and day derived from a path column (see
+    :func:`dimflow.functions.columns.ingest_date_parts`), dropping the path by default."""
+    from dimflow.functions.columns import ingest_date_parts
+
+    out = df.withColumns(ingest_date_parts(F.col(path_col)))
+    return out.drop(path_col) if drop_path else out
+
+
+def with_ingest_timestamp(df: DataFrame, at=None, name: str = "ingest_timestamp") -> DataFrame:
+    """Stamp every row with the load time: ``at`` for repeatable runs, else the query's
+    current timestamp (one value for the whole query)."""
+    value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.withColumn(name, value)

@@ -233,7 +233,7 @@ def merge_dimension(
     close, overwrite = _flags(spec)
     attrs = set(spec.attributes)
     j = _match(dim, stage, spec, broadcast)
-    cols = []
+    cols: list[Column] = []
     for c in spec.dimension_columns:
         if c in attrs:
             cols.append(F.when(overwrite, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
@@ -294,3 +294,19 @@ def apply_load(
     use_broadcast = profile.bytes <= broadcast_limit_bytes
     merged = merge_dimension(dim, stage.select(*spec.columns), spec, broadcast=use_broadcast, with_change=with_change)
     return MergeResult("merged", merged, profile, broadcast=use_broadcast)
+
+
+def version_changed(left: Column, right: Column) -> Column:
+    """True when two versions differ, NULL equal to NULL and unequal to any value."""
+    return ~left.eqNullSafe(right)
+
+
+def scd_merge(
+    dim: DataFrame,
+    stage: DataFrame,
+    spec: ScdSpec,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """The dimension after merging one load (rejected or empty loads leave it unchanged);
+    see :func:`apply_load`."""
+    return apply_load(dim, stage, spec, broadcast_limit_bytes).dimension

@@ -27,7 +27,8 @@ from dimflow.schema import (
     station_staging_schema,
 )
 from dimflow.session import load_table, new_work_dir
-from dimflow.sources.inbound import blank_to_null, header_fields, data_lines, parse_records
+from dimflow.operators.conform import blank_to_null
+from dimflow.sources.inbound import data_lines, header_fields, parse_records
 from dimflow.sources.landing import register_dataset, write_partitioned
 from dimflow.sources.staging import ensure_table, truncate_and_load
 

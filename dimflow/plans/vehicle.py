@@ -92,6 +92,12 @@ def landing_to_vehicle_staging(landing: DataFrame, staging_table: str, **sink) -
     return StagingResult(True, staging_table)
 
 
+def conform_to_staging(spark: SparkSession, source: str | DataFrame, staging_table: str, **sink) -> StagingResult:
+    """Reload vehicle staging from a landing catalog table (by name) or a DataFrame."""
+    landing = spark.table(source) if isinstance(source, str) else source
+    return landing_to_vehicle_staging(ensure_columns(landing, VEHICLE_SOURCE_TYPES), staging_table, **sink)
+
+
 def register_vehicle_landing(spark: SparkSession, path: str, database: str | None = None, prefix: str = "table_") -> str:
     """Catalog table ``prefix + folder name`` over a vehicle landing folder of any schema
     vintages: file schemas merged, int partition columns, all partitions recovered."""

@@ -36,6 +36,23 @@ def read_inbound_files(spark: SparkSession, path: str, recursive: bool = True) -
     return file_rows(raw)
 
 
+def read_delimited(
+    spark: SparkSession,
+    paths: str,
+    columns: Sequence[str],
+    sep: str = ";",
+    quote: str = '"',
+) -> DataFrame:
+    """Every data record of every delimited file under ``paths`` (recursively), values bound
+    to ``columns`` by each file's own header; see :func:`parse_records`."""
+    return parse_records(read_inbound_files(spark, paths), columns, sep=sep, quote=quote)
+
+
+def with_source_path(df: DataFrame, name: str = "source_path") -> DataFrame:
+    """Add each row's source file path, taken from a file scan's hidden ``_metadata``."""
+    return df.withColumn(name, F.col("_metadata.file_path"))
+
+
 def file_rows(raw: DataFrame) -> DataFrame:
     """Project a whole-text scan (batch or streaming) to ``path``, ``modified_at``, ``content``."""
     return raw.select(
@@ -106,12 +123,3 @@ def parse_records(
         for i, name in enumerate(columns)
     ]
     return fields.select(*[F.col(c) for c in keep], "record_no", *values)
-
-
-def blank_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Turn exact empty strings into NULL in the given (default: all string) columns.
-
-    Nothing is trimmed: a single space stays a space. Non-string columns are left alone.
-    """
-    targets = set(columns) if columns is not None else {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in targets else F.col(c) for c in df.columns])

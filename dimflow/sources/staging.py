@@ -51,3 +51,14 @@ def reload_if_not_empty(df: DataFrame, table: str, **kwargs) -> bool:
         return False
     truncate_and_load(df, table, **kwargs)
     return True
+
+
+def skip_if_empty(df: DataFrame, action) -> bool:
+    """Run ``action(df)`` unless ``df`` has no rows (reads at most one row to decide).
+
+    Returns whether the action ran; an empty input is a successful, skipped run.
+    """
+    if df.isEmpty():
+        return False
+    action(df)
+    return True

@@ -52,3 +52,21 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def load_incremental(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    checkpoint: str,
+    load,
+    file_format: str = "parquet",
+) -> None:
+    """Process only the files under ``path`` that no committed run has processed, then stop.
+
+    Each micro-batch of new files is passed to ``load(batch_df, batch_id)``; ``load`` should
+    key its writes by ``batch_id`` so that a retried batch is applied once. No per-trigger
+    file cap is set, so one run normally forms one batch.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    run_available(reader.load(path).writeStream.foreachBatch(load), checkpoint)
