@@ -19,7 +19,7 @@ def _query(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
 def test_report_matches_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
@@ -27,3 +27,11 @@ def test_report_matches_sql(spark, data_root, name, folder):
         pytest.skip(f"{data_dir} missing")
     cols, rows = duckdb_rows(data_dir, read_sql(name))
     assert_same(_query(name)(spark, data_dir), cols, rows, name)
+
+
+@pytest.mark.parametrize("name", [n for n in available() if n.startswith("station_")])
+def test_station_reports_on_larger_drops(spark, data_root, name):
+    # The larger drops hold byte-order marks, CRLF line ends and reordered headers.
+    data_dir = os.path.join(data_root, "sf0.1")
+    cols, rows = duckdb_rows(data_dir, read_sql(name))
+    assert_same(_query(name)(spark, data_dir), cols, rows, name)
