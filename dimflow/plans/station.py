@@ -12,7 +12,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import ingest_date_parts, utc_date
@@ -324,6 +324,24 @@ def station_distinct_pairs_approx(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
+def station_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each station, the files (in arrival order: modified_at, then path) whose set of
+    SAP numbers for it differs from the previous file's set. A station's first file is not
+    a change. Empty values are NULL and are ignored; values compare exactly."""
+    rows = station_rows(_files(spark, data_dir))
+    k1, k2 = STATION_KEY
+    per_file = (
+        rows.where(F.col(k1).isNotNull() & F.col(k2).isNotNull())
+        .groupBy(k1, "path", "modified_at")
+        .agg(F.array_sort(F.collect_set(k2)).alias("sap_numbers"))
+    )
+    order = Window.partitionBy(k1).orderBy("modified_at", "path")
+    with_prev = per_file.withColumn("previous_sap_numbers", F.lag("sap_numbers").over(order))
+    return with_prev.where(
+        F.col("previous_sap_numbers").isNotNull() & (F.col("previous_sap_numbers") != F.col("sap_numbers"))
+    ).select(k1, "path", "modified_at", "previous_sap_numbers", "sap_numbers")
+
+
 def station_inbound_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all inbound files once into a new landing folder and return the landed rows."""
     target = new_work_dir(spark, "station_landing") + "/station_mapping"

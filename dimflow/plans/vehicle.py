@@ -355,3 +355,41 @@ def vehicle_stale_resends(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("newest_before") > F.col("last_modified_date"))
         .select(VEHICLE_KEY, *INGEST_PARTS, "last_modified_date", "newest_before", "rows")
     )
+
+
+def vehicle_landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle key (conformed; NULL as one key): the drops (ingest dates) and rows that
+    carried it, its first and last ingest date, and the span and number of distinct
+    modification times it was delivered with."""
+    conformed = conform_vehicles(vehicle_landing(spark, data_dir))
+    per_date = conformed.groupBy(VEHICLE_KEY, *INGEST_PARTS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("last_modified_date").alias("lo"),
+        F.max("last_modified_date").alias("hi"),
+    )
+    versions = (
+        conformed.where(F.col("last_modified_date").isNotNull())
+        .groupBy(VEHICLE_KEY, "last_modified_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(VEHICLE_KEY)
+        .agg(F.count(F.lit(1)).alias("versions"))
+    )
+    dates = per_date.withColumn("_d", _partition_date())
+    summary = dates.groupBy(VEHICLE_KEY).agg(
+        F.count(F.lit(1)).alias("drops"),
+        F.sum("n").alias("rows"),
+        F.min("_d").alias("first_ingest_date"),
+        F.max("_d").alias("last_ingest_date"),
+        F.min("lo").alias("first_modified"),
+        F.max("hi").alias("last_modified"),
+    )
+    return summary.join(versions, summary[VEHICLE_KEY].eqNullSafe(versions[VEHICLE_KEY]), "left").select(
+        summary[VEHICLE_KEY],
+        "drops",
+        "rows",
+        "first_ingest_date",
+        "last_ingest_date",
+        "first_modified",
+        "last_modified",
+        F.coalesce(versions["versions"], F.lit(0)).cast("long").alias("versions"),
+    )
