@@ -59,11 +59,17 @@ def replay_loads(
         r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
         for r in profile_loads(loads, spec.key, by=[load_col]).collect()
     }
+    rejected = sorted(seq for seq, p in profiles.items() if p.rejected)
+    flagged = store(first_sightings(dim, loads, spec, load_col, rejected))
     result = ReplayResult(dim)
     current = dim
     for seq in sorted(profiles):
-        stage = loads.where(F.col(load_col) == F.lit(seq)).select(*spec.columns)
-        step = apply_load(current, stage, spec, broadcast_limit_bytes, profile=profiles[seq], with_change=summarize)
+        this = flagged.where(F.col(load_col) == F.lit(seq))
+        stage = this.select(*spec.columns)
+        inserts = this.where(F.col("_first_sighting")).select(*spec.columns)
+        step = apply_load(
+            current, stage, spec, broadcast_limit_bytes, profile=profiles[seq], with_change=summarize, inserts=inserts
+        )
         if step.status in ("rejected", "empty"):
             (result.skipped if step.status == "rejected" else result.empty).append(seq)
             if summarize:
@@ -84,6 +90,32 @@ def replay_loads(
     return result
 
 
+def first_sightings(
+    dim: DataFrame, loads: DataFrame, spec: ScdSpec, load_col: str, rejected: Sequence = ()
+) -> DataFrame:
+    """Staged rows of the accepted loads, flagged ``_first_sighting`` when the merge of their
+    load inserts them.
+
+    After a load is merged, every (key, version) it staged is in the dimension (it was there
+    or it was inserted), and merges never delete rows or change keys or versions. So a staged
+    row is inserted exactly when its (key, version), NULLs equal, is in neither the starting
+    dimension nor any earlier accepted load: one set-based pass decides the inserts of all
+    loads, and the sequential merges only apply closes and overwrites.
+    """
+    k, v = spec.key, spec.tracked
+    accepted = loads.where(~F.col(load_col).isin(list(rejected))) if rejected else loads
+    first = accepted.groupBy(k, v).agg(F.min(load_col).alias("_first_load"))
+    first = first.select(F.col(k).alias("_fk"), F.col(v).alias("_fv"), "_first_load")
+    known = dim.select(F.col(k).alias("_dk"), F.col(v).alias("_dv")).distinct().withColumn("_known", F.lit(True))
+    flagged = accepted.join(first, accepted[k].eqNullSafe(first["_fk"]) & accepted[v].eqNullSafe(first["_fv"]), "left")
+    flagged = flagged.join(known, flagged[k].eqNullSafe(known["_dk"]) & flagged[v].eqNullSafe(known["_dv"]), "left")
+    return flagged.select(
+        *[F.col(c) for c in spec.columns],
+        F.col(load_col),
+        ((F.col(load_col) == F.col("_first_load")) & F.col("_known").isNull()).alias("_first_sighting"),
+    )
+
+
 def rebuild_history(loads: DataFrame, spec: ScdSpec, order: Sequence[str]) -> DataFrame:
     """The dimension that merging ``loads`` one after another from an empty dimension gives,
     computed in one windowed pass instead of one merge per load.

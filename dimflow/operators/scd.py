@@ -213,23 +213,14 @@ def unseen_versions(stage: DataFrame, dim: DataFrame, spec: ScdSpec, broadcast:
 # The merge
 
 
-def merge_dimension(
+def rewrite_dimension(
     dim: DataFrame,
     stage: DataFrame,
     spec: ScdSpec,
     broadcast: bool = False,
     with_change: bool = False,
 ) -> DataFrame:
-    """The whole new dimension after merging one load (no rows deleted; the row count grows
-    by the inserted rows). The caller guarantees one staged row per non-NULL key.
-
-    With ``broadcast`` (a load of checked, bounded size) the dimension is rewritten by a
-    map-side broadcast hash join and never shuffled. Otherwise both joins shuffle on their
-    keys and AQE splits skewed partitions.
-
-    ``with_change`` adds a ``change`` column: 'closed', 'overwritten' (some attribute
-    differs null-safely), 'inserted', or NULL for rows left as they were.
-    """
+    """Every dimension row after the load's closes and Type 1 overwrites (no inserts)."""
     close, overwrite = _flags(spec)
     attrs = set(spec.attributes)
     j = _match(dim, stage, spec, broadcast)
@@ -251,8 +242,30 @@ def merge_dimension(
         cols.append(
             F.when(close, F.lit("closed")).when(overwrite & any_diff, F.lit("overwritten")).alias("change")
         )
-    updated = j.select(*cols)
-    inserted = unseen_versions(stage, dim, spec, broadcast)
+    return j.select(*cols)
+
+
+def merge_dimension(
+    dim: DataFrame,
+    stage: DataFrame,
+    spec: ScdSpec,
+    broadcast: bool = False,
+    with_change: bool = False,
+    inserts: DataFrame | None = None,
+) -> DataFrame:
+    """The whole new dimension after merging one load (no rows deleted; the row count grows
+    by the inserted rows). The caller guarantees one staged row per non-NULL key.
+
+    With ``broadcast`` (a load of checked, bounded size) the dimension is rewritten by a
+    map-side broadcast hash join and never shuffled. Otherwise both joins shuffle on their
+    keys and AQE splits skewed partitions. ``inserts``, when the caller already knows which
+    staged rows are unseen, replaces the insert test.
+
+    ``with_change`` adds a ``change`` column: 'closed', 'overwritten' (some attribute
+    differs null-safely), 'inserted', or NULL for rows left as they were.
+    """
+    updated = rewrite_dimension(dim, stage, spec, broadcast, with_change)
+    inserted = unseen_versions(stage, dim, spec, broadcast) if inserts is None else stamp_new_versions(inserts, spec)
     if with_change:
         inserted = inserted.withColumn("change", F.lit("inserted"))
     return updated.unionByName(inserted)
@@ -279,6 +292,7 @@ def apply_load(
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
     profile: LoadProfile | None = None,
     with_change: bool = False,
+    inserts: DataFrame | None = None,
 ) -> MergeResult:
     """Check a load, then merge it.
 
@@ -292,7 +306,9 @@ def apply_load(
     if profile.empty:
         return MergeResult("empty", dim, profile)
     use_broadcast = profile.bytes <= broadcast_limit_bytes
-    merged = merge_dimension(dim, stage.select(*spec.columns), spec, broadcast=use_broadcast, with_change=with_change)
+    merged = merge_dimension(
+        dim, stage.select(*spec.columns), spec, broadcast=use_broadcast, with_change=with_change, inserts=inserts
+    )
     return MergeResult("merged", merged, profile, broadcast=use_broadcast)
 
 
