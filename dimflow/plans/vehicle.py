@@ -65,7 +65,7 @@ def latest_vehicle_rows(conformed: DataFrame) -> DataFrame:
 
     Ties on the date go to the latest ``ingest_timestamp``, then to a stable row hash.
     """
-    staged = [c for c in VEHICLE_STAGING_COLUMNS]
+    staged = list(VEHICLE_STAGING_COLUMNS)
     return latest_per_key(
         conformed,
         [VEHICLE_KEY],
