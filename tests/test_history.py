@@ -96,3 +96,24 @@ def test_replay_summary_agrees_with_single_steps(spark, data_root):
         assert first.overwritten == dimension.vehicle_dimension_snapshot_diff(spark, d).where("change = 'overwritten'").count()
     skipped = {r.load_seq for r in dimension.vehicle_staging_duplicate_keys(spark, d).select("load_seq").distinct().collect()}
     assert {k for k, r in summary.items() if r.status == "rejected"} == skipped
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_vehicle_replay_matches_model_on_tables(spark, data_root, folder):
+    from dimflow.plans import dimension
+    from dimflow.schema import VEHICLE_DIMENSION_COLUMNS, VEHICLE_STAGING_COLUMNS
+    import scd_model
+
+    d = os.path.join(data_root, folder)
+    dim_rows = [r.asDict() for r in dimension.vehicle_dimension(spark, d).collect()]
+    loads = dimension.staged_loads(spark, d).collect()
+    model = [dict(r) for r in dim_rows]
+    for seq in sorted({r.load_seq for r in loads}):
+        stage = [{c: r[c] for c in VEHICLE_STAGING_COLUMNS} for r in loads if r.load_seq == seq]
+        keys = [s["vehicle_key"] for s in stage if s["vehicle_key"] is not None]
+        if len(keys) != len(set(keys)):
+            continue
+        model = scd_model.merge(model, stage, "vehicle_key", "last_modified_date", "creation_date", dimension.VEHICLE_SPEC.attributes)
+    want = _sort([tuple(r[c] for c in VEHICLE_DIMENSION_COLUMNS) for r in model])
+    got = _sort([tuple(r) for r in dimension.vehicle_dimension_replay(spark, d).collect()])
+    assert got == want
