@@ -1,7 +1,7 @@
 """Station-mapping jobs: inbound CSV drops -> landing -> staging, and reports on the drops.
 
-Inbound files carry station mapping records: a Tokheim station id, its SAP station number,
-a station name and an optional note. The jobs here take the files as rows of
+Inbound files carry station mapping records: a station id of the fuel-station system, its
+SAP station number, a station name and an optional note. The jobs here take the files as rows of
 (``path``, ``modified_at``, ``content``), whether scanned from a folder with
 :func:`dimflow.sources.inbound.read_inbound_files` or kept in a table.
 """

@@ -41,7 +41,7 @@ def test_station_catalog_keeps_partition_text_and_sees_new_partitions(spark):
 
 def test_vehicle_catalog_merges_vintages_and_rejects_type_conflicts(spark):
     root = _tmp()
-    landing = os.path.join(root, "liberty_vehicles")
+    landing = os.path.join(root, "vehicles")
     old = spark.createDataFrame([("C", "1", 2026, 2, 1)], "companyId string, code string, ingest_year int, ingest_month int, ingest_day int")
     new = spark.createDataFrame([("C", "2", "AC", 2026, 3, 1)], "companyId string, code string, powerSupply string, ingest_year int, ingest_month int, ingest_day int")
     for df in (old, new):
