@@ -50,10 +50,15 @@ def replay_loads(
     """Merge every load of ``loads`` in ascending ``load_col`` order, each against the
     dimension left by the one before. Loads repeating a non-NULL key are skipped whole.
 
-    All loads are profiled in one aggregate pass first. The dimension is stored with
-    ``store`` after each merge; ``on_load(load, dimension)`` can publish it. With
+    All loads are profiled in one aggregate pass, and the inserts of every load are decided
+    in one set-based pass (:func:`first_sightings`). A merge only ever changes current rows
+    (closes and overwrites match ``is_current`` rows; inserts are current), so closed history
+    is immutable: each load rewrites only the current slice, and the rows it closes are kept
+    as an appended piece. The work per load therefore follows the number of current rows,
+    not the length of the history. Each piece is stored with ``store``;
+    ``on_load(load, dimension)`` receives the whole dimension after a load. With
     ``summarize``, ``summary`` lists per load (load, status, rows, closed, overwritten,
-    inserted), counted from the stored dimension.
+    inserted).
     """
     profiles = {
         r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
@@ -62,7 +67,17 @@ def replay_loads(
     rejected = sorted(seq for seq, p in profiles.items() if p.rejected)
     flagged = store(first_sightings(dim, loads, spec, load_col, rejected))
     result = ReplayResult(dim)
-    current = dim
+    # Rows whose flag is NULL can never be matched, so they stay with the immutable part.
+    live = F.coalesce(F.col(spec.is_current), F.lit(False))
+    closed_pieces = [dim.where(~live)]
+    current = dim.where(live)
+
+    def whole() -> DataFrame:
+        out = current
+        for piece in closed_pieces:
+            out = out.unionByName(piece)
+        return out
+
     for seq in sorted(profiles):
         this = flagged.where(F.col(load_col) == F.lit(seq))
         stage = this.select(*spec.columns)
@@ -76,17 +91,19 @@ def replay_loads(
                 result.summary.append((seq, step.status, profiles[seq].rows, 0, 0, 0))
             log.info("load %s %s", seq, step.status)
             continue
-        current = store(step.dimension)
+        piece = store(step.dimension)
         if summarize:
-            counts = {r[0]: r[1] for r in current.groupBy("change").count().collect() if r[0] is not None}
+            counts = {r[0]: r[1] for r in piece.groupBy("change").count().collect() if r[0] is not None}
             result.summary.append(
                 (seq, "merged", profiles[seq].rows, counts.get("closed", 0), counts.get("overwritten", 0), counts.get("inserted", 0))
             )
-            current = current.drop("change")
+            piece = piece.drop("change")
+        current = piece.where(live)
+        closed_pieces.append(piece.where(~live))
         result.merged.append(seq)
         if on_load is not None:
-            on_load(seq, current)
-    result.dimension = current
+            on_load(seq, whole())
+    result.dimension = whole()
     return result
 
 

@@ -117,3 +117,14 @@ def test_vehicle_replay_matches_model_on_tables(spark, data_root, folder):
     want = _sort([tuple(r[c] for c in VEHICLE_DIMENSION_COLUMNS) for r in model])
     got = _sort([tuple(r) for r in dimension.vehicle_dimension_replay(spark, d).collect()])
     assert got == want
+
+
+def test_replay_keeps_rows_with_unknown_current_flag(spark):
+    dim = spark.createDataFrame(
+        [("A", "x", None, dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 2), dt.datetime(2026, 4, 1), None, None)],
+        DIM_SCHEMA,
+    )
+    rows = [("A", "y", None, dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 2), 1)]
+    loads = spark.createDataFrame(rows, LOADS_SCHEMA)
+    out = replay_loads(dim, loads, SPEC, load_col="seq").dimension.collect()
+    assert len(out) == 2 and sorted(str(r.is_current) for r in out) == ["None", "True"]
