@@ -84,7 +84,6 @@ def vehicle_scd_unseen_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def staging_to_dimension(
-    spark: SparkSession,
     dim: DataFrame,
     stage: DataFrame,
     snapshot_root: str,
@@ -108,7 +107,7 @@ def vehicle_staging_to_dimension(spark: SparkSession, data_dir: str) -> DataFram
     work = new_work_dir(spark, "vehicle_dimension")
     view = "dim_vehicles_" + os.path.basename(work).rsplit("-", 1)[-1]
     dim = vehicle_dimension(spark, data_dir)
-    result, path = staging_to_dimension(spark, dim, staged_load(spark, data_dir), work + "/snapshots", view)
+    result, path = staging_to_dimension(dim, staged_load(spark, data_dir), work + "/snapshots", view)
     if path is None:
         return dim
     return spark.table(view).select(*VEHICLE_DIMENSION_COLUMNS)
@@ -223,7 +222,8 @@ def vehicle_merge_classification(spark: SparkSession, data_dir: str) -> DataFram
     j = loads.join(
         v, loads[VEHICLE_KEY].eqNullSafe(v["_vk"]) & loads[VEHICLE_TRACKED].eqNullSafe(v["_vv"]), "left"
     ).join(current_keys, F.col(VEHICLE_KEY) == F.col("_ck"), "left")
-    seen = F.col("_vk").isNotNull() | (F.col(VEHICLE_KEY).isNull() & F.col("_cur_same").isNotNull())
+    # A matched (key, version) group always carries a non-NULL flag, even for NULL keys.
+    seen = F.col("_cur_same").isNotNull()
     has_current = F.col("_ck").isNotNull()
     same_current = F.col(VEHICLE_KEY).isNotNull() & (F.col("_cur_same") == 1)
     action = (
