@@ -138,3 +138,11 @@ def test_no_data_rows_writes_nothing(spark):
     _write_drop(inbound, {"year=2026/month=1/day=1/h.csv": "tokheim_id_company_station;sap_station_number\n"})
     res = inbound_to_landing(read_inbound_files(spark, inbound), landing)
     assert not res.loaded and not os.path.exists(landing)
+
+
+def test_empty_inbound_folder_is_a_successful_empty_run(spark):
+    root = _tmp()
+    inbound, landing = os.path.join(root, "inbound"), os.path.join(root, "landing")
+    os.makedirs(inbound)
+    res = inbound_to_landing(read_inbound_files(spark, inbound), landing)
+    assert not res.loaded and not os.path.exists(landing)
