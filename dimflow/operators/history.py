@@ -16,6 +16,7 @@ from dimflow.operators.scd import (
     ScdSpec,
     apply_load,
     profile_loads,
+    seen_versions,
     ts_literal,
 )
 
@@ -65,7 +66,10 @@ def replay_loads(
         for r in profile_loads(loads, spec.key, by=[load_col]).collect()
     }
     rejected = sorted(seq for seq, p in profiles.items() if p.rejected)
-    flagged = store(first_sightings(dim, loads, spec, load_col, rejected))
+    total_bytes = sum(p.bytes for p in profiles.values())
+    flagged = store(
+        first_sightings(dim, loads, spec, load_col, rejected, broadcast=total_bytes <= broadcast_limit_bytes)
+    )
     result = ReplayResult(dim)
     # Rows whose flag is NULL can never be matched, so they stay with the immutable part.
     live = F.coalesce(F.col(spec.is_current), F.lit(False))
@@ -108,7 +112,12 @@ def replay_loads(
 
 
 def first_sightings(
-    dim: DataFrame, loads: DataFrame, spec: ScdSpec, load_col: str, rejected: Sequence = ()
+    dim: DataFrame,
+    loads: DataFrame,
+    spec: ScdSpec,
+    load_col: str,
+    rejected: Sequence = (),
+    broadcast: bool = False,
 ) -> DataFrame:
     """Staged rows of the accepted loads, flagged ``_first_sighting`` when the merge of their
     load inserts them.
@@ -118,12 +127,17 @@ def first_sightings(
     row is inserted exactly when its (key, version), NULLs equal, is in neither the starting
     dimension nor any earlier accepted load: one set-based pass decides the inserts of all
     loads, and the sequential merges only apply closes and overwrites.
+
+    With ``broadcast`` (all loads together of checked, bounded size) the loads' pairs are
+    broadcast and the dimension is only scanned, never shuffled.
     """
     k, v = spec.key, spec.tracked
     accepted = loads.where(~F.col(load_col).isin(list(rejected))) if rejected else loads
     first = accepted.groupBy(k, v).agg(F.min(load_col).alias("_first_load"))
     first = first.select(F.col(k).alias("_fk"), F.col(v).alias("_fv"), "_first_load")
-    known = dim.select(F.col(k).alias("_dk"), F.col(v).alias("_dv")).distinct().withColumn("_known", F.lit(True))
+    known = seen_versions(dim, accepted, spec, broadcast=broadcast).select(
+        F.col("_k").alias("_dk"), F.col("_v").alias("_dv"), F.lit(True).alias("_known")
+    )
     flagged = accepted.join(first, accepted[k].eqNullSafe(first["_fk"]) & accepted[v].eqNullSafe(first["_fv"]), "left")
     flagged = flagged.join(known, flagged[k].eqNullSafe(known["_dk"]) & flagged[v].eqNullSafe(known["_dv"]), "left")
     return flagged.select(

@@ -47,15 +47,16 @@ def test_rebuild_equals_sequential_merges(spark, seed):
     assert got == _model(rows)
 
 
+@pytest.mark.parametrize("limit", [64 * 1024 * 1024, 0], ids=["broadcast", "shuffle"])
 @pytest.mark.parametrize("seed", range(4))
-def test_replay_equals_sequential_merges(spark, seed):
+def test_replay_equals_sequential_merges(spark, seed, limit):
     rows = _loads(seed, n_loads=5)
     # One load repeats a key and must be skipped whole.
     rows.append(("A", "dup", None, dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 1), 3))
     rows.append(("A", "dup2", None, dt.datetime(2026, 7, 2), dt.datetime(2026, 7, 1), 3))
     loads = spark.createDataFrame(rows, LOADS_SCHEMA)
     dim = spark.createDataFrame([], DIM_SCHEMA)
-    result = replay_loads(dim, loads, SPEC, load_col="seq")
+    result = replay_loads(dim, loads, SPEC, load_col="seq", broadcast_limit_bytes=limit)
     assert 3 in result.skipped
     assert _sort([tuple(r) for r in result.dimension.collect()]) == _model(rows)
 
