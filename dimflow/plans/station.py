@@ -81,6 +81,7 @@ def inbound_to_landing(
     files: DataFrame,
     target: str,
     ingest_time: dt.datetime | None = None,
+    quarantine: str | None = None,
 ) -> RunResult:
     """Land the latest row per station mapping pair from inbound files.
 
@@ -89,8 +90,15 @@ def inbound_to_landing(
     Parquet partitioned by ingest year, month and day. Without any data record nothing is
     written and the run still succeeds. All rows of a run share one ``ingest_timestamp``,
     the run's start time.
+
+    With ``quarantine``, files whose header lacks a key column are appended there as
+    (path, modified_at, content) and left out of landing.
     """
     ingest_time = ingest_time or dt.datetime.now(dt.timezone.utc)
+    if quarantine is not None:
+        files, rejected = quarantine_files(files)
+        if not rejected.isEmpty():
+            rejected.select("path", "modified_at", "content").write.mode("append").parquet(quarantine)
     rows = landing_rows(files, ingest_time)
     if rows.isEmpty():
         return RunResult(False, target)

@@ -146,3 +146,16 @@ def test_empty_inbound_folder_is_a_successful_empty_run(spark):
     os.makedirs(inbound)
     res = inbound_to_landing(read_inbound_files(spark, inbound), landing)
     assert not res.loaded and not os.path.exists(landing)
+
+
+def test_files_without_keys_are_quarantined(spark):
+    root = _tmp()
+    inbound, landing, held = (os.path.join(root, x) for x in ("inbound", "landing", "quarantine"))
+    # Made-up drops: one file lacks the SAP number column.
+    _write_drop(inbound, {
+        "year=2026/month=1/day=1/ok.csv": "tokheim_id_company_station;sap_station_number\nT1;1\n",
+        "year=2026/month=1/day=1/nokey.csv": "tokheim_id_company_station;station_name\nT9;x\n",
+    })
+    inbound_to_landing(read_inbound_files(spark, inbound), landing, quarantine=held)
+    assert [r.tokheim_id_company_station for r in read_station_landing(spark, landing).collect()] == ["T1"]
+    assert [os.path.basename(r.path) for r in spark.read.parquet(held).collect()] == ["nokey.csv"]
