@@ -345,6 +345,34 @@ def vehicle_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vehicle_validity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive versions of a vehicle whose validity intervals do not meet.
+
+    Rows with a non-NULL key and validity start are ordered per key by valid_from, then
+    valid_to (NULL last), then last_modified_date (NULL first). For each row after the
+    first: 'overlap' when the previous row ends after this one starts or has no end, 'gap'
+    when it ends before; rows that meet exactly are left out.
+    """
+    dim = vehicle_dimension(spark, data_dir).where(F.col(VEHICLE_KEY).isNotNull() & F.col("valid_from").isNotNull())
+    w = Window.partitionBy(VEHICLE_KEY).orderBy(
+        F.col("valid_from").asc(), F.col("valid_to").asc_nulls_last(), F.col(VEHICLE_TRACKED).asc_nulls_first()
+    )
+    prev = F.lag(F.struct(F.col("valid_from").alias("f"), F.col("valid_to").alias("t"), F.lit(1).alias("seen"))).over(w)
+    rows = dim.select(VEHICLE_KEY, VEHICLE_TRACKED, "valid_from", "valid_to", prev.alias("_p"))
+    kind = (
+        F.when(F.col("_p.t").isNull() | (F.col("_p.t") > F.col("valid_from")), F.lit("overlap"))
+        .when(F.col("_p.t") < F.col("valid_from"), F.lit("gap"))
+    )
+    return rows.where(F.col("_p.seen").isNotNull()).select(
+        VEHICLE_KEY,
+        F.col("_p.f").alias("previous_valid_from"),
+        F.col("_p.t").alias("previous_valid_to"),
+        "valid_from",
+        VEHICLE_TRACKED,
+        kind.alias("kind"),
+    ).where(F.col("kind").isNotNull())
+
+
 def vehicle_fleet_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current vehicles per (company id, vehicle type) as stored."""
     dim = vehicle_dimension(spark, data_dir).where(F.col("is_current") & F.col(VEHICLE_KEY).isNotNull())

@@ -30,7 +30,7 @@ PURE_REPORTS = [
         "vehicle_stage_load_profile", "vehicle_staging_duplicate_keys", "vehicle_orphan_keys", "vehicle_current_view",
         "vehicle_dimension_as_of", "vehicle_version_counts", "vehicle_version_changes", "vehicle_fleet_by_company",
         "vehicle_lease_contract_shared", "vehicle_odometer_anomalies", "vehicle_floored_versions",
-        "vehicle_dimension_integrity", "vehicle_history_backfill",
+        "vehicle_dimension_integrity", "vehicle_validity_gaps", "vehicle_history_backfill",
     )
 ]
 
