@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dimflow.operators.history import replay_loads
@@ -101,11 +103,15 @@ def test_daily_counts_finalize_and_flush(spark):
     assert got[1] in ((4, 3), (5, 4))
 
 
-def test_stream_merge_equals_replay(spark):
+@pytest.mark.parametrize("start", ["empty", "random"])
+def test_stream_merge_equals_replay(spark, start):
     from test_history import LOADS_SCHEMA, _loads
-    from test_scd import SPEC
+    from test_scd import SPEC, _random_state
 
     rows = _loads(5, n_loads=4)
+    # A load that repeats a key is skipped by both.
+    rows.append(("B", "dup", None, dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 1), 2))
+    rows.append(("B", "dup2", None, dt.datetime(2026, 7, 2), dt.datetime(2026, 7, 1), 2))
     loads = spark.createDataFrame(rows, LOADS_SCHEMA).withColumnRenamed("seq", "load_seq")
     root = _tmp()
     src = os.path.join(root, "loads")
@@ -115,7 +121,7 @@ def test_stream_merge_equals_replay(spark):
         for f in os.listdir(folder):
             if f.endswith(".parquet"):
                 _touch(os.path.join(folder, f), dt.datetime(2026, 1, 1) + dt.timedelta(minutes=i))
-    dim = spark.createDataFrame([], DIM_SCHEMA)
+    dim = spark.createDataFrame([] if start == "empty" else _random_state(spark, 7)[0], DIM_SCHEMA)
     expected = replay_loads(dim, loads, SPEC, load_col="load_seq").dimension
     got = _merge_stream(spark, loads.schema, src, dim, os.path.join(root, "dim"), os.path.join(root, "ck"), SPEC)
     assert _sort([tuple(r) for r in got.collect()]) == _sort([tuple(r) for r in expected.collect()])
