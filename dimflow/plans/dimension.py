@@ -16,6 +16,7 @@ from dimflow.operators.scd import (
     ScdSpec,
     apply_load,
     close_changed,
+    profile_load,
     overwrite_unchanged,
     profile_loads,
     ts_literal,
@@ -33,7 +34,7 @@ from dimflow.schema import (
     vehicle_dimension_schema,
 )
 from dimflow.session import load_table, new_work_dir
-from dimflow.sources.snapshots import publish_snapshot
+from dimflow.sources.history_store import HistoryStore
 
 UTC = dt.timezone.utc
 
@@ -86,20 +87,29 @@ def vehicle_scd_unseen_versions(spark: SparkSession, data_dir: str) -> DataFrame
 def staging_to_dimension(
     dim: DataFrame,
     stage: DataFrame,
-    snapshot_root: str,
+    store_root: str,
     view: str,
-):
-    """Merge one staged load into the dimension and publish the result.
-
-    A load repeating a non-NULL key is rejected and an empty load changes nothing; otherwise
-    the new dimension is written as a new snapshot and ``view`` is repointed to it only
-    after the write succeeded. Returns the merge result and the published path (or None).
+) -> tuple[str, int | None]:
+    """Merge one staged load into the dimension kept under ``store_root`` and publish it.
+
+    The dimension is a :class:`~dimflow.sources.history_store.HistoryStore`; ``dim`` is the
+    starting dimension, used when the store holds no version yet. A load repeating a
+    non-NULL key is rejected and an empty load changes nothing (nothing is written);
+    otherwise the next version is written (current rows, plus the rows the load closed) and
+    ``view`` is repointed to it only after the write succeeded. Returns the status
+    ('merged', 'rejected' or 'empty') and the new version (or None).
     """
-    result = apply_load(dim, stage, VEHICLE_SPEC)
-    if result.status != "merged":
-        return result, None
-    path = publish_snapshot(result.dimension, snapshot_root, view)
-    return result, path
+    spark = dim.sparkSession
+    profile = profile_load(stage, VEHICLE_KEY)
+    if profile.rejected or profile.empty:
+        return ("rejected" if profile.rejected else "empty"), None
+    store = HistoryStore(spark, store_root, VEHICLE_SPEC, dim.select(*VEHICLE_DIMENSION_COLUMNS).schema)
+    versions = store.versions()
+    version = versions[-1] + 1 if versions else 0
+    loads = stage.select(*VEHICLE_STAGING_COLUMNS).withColumn(LOAD_COL, F.lit(1))
+    store.write_version(version, loads, LOAD_COL, initial=dim if version == 0 else None)
+    store.publish(view, version)
+    return "merged", version
 
 
 def vehicle_staging_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +117,8 @@ def vehicle_staging_to_dimension(spark: SparkSession, data_dir: str) -> DataFram
     work = new_work_dir(spark, "vehicle_dimension")
     view = "dim_vehicles_" + os.path.basename(work).rsplit("-", 1)[-1]
     dim = vehicle_dimension(spark, data_dir)
-    result, path = staging_to_dimension(dim, staged_load(spark, data_dir), work + "/snapshots", view)
-    if path is None:
+    status, version = staging_to_dimension(dim, staged_load(spark, data_dir), work + "/dimension", view)
+    if version is None:
         return dim
     return spark.table(view).select(*VEHICLE_DIMENSION_COLUMNS)
 

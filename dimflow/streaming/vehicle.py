@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimflow.operators.dedup import row_fingerprint
-from dimflow.operators.scd import DEFAULT_BROADCAST_BYTES, LoadProfile, profile_loads, rewrite_dimension, unseen_versions
 from dimflow.plans.dimension import LOAD_COL, VEHICLE_SPEC
 from dimflow.plans.vehicle import conform_vehicles, landing_to_vehicle_staging, raw_vehicle_key
 from dimflow.schema import INGEST_PARTS, VEHICLE_KEY, VEHICLE_STAGING_COLUMNS
-from dimflow.sources.snapshots import publish
+from dimflow.sources.history_store import HistoryStore
+from dimflow.sources.snapshots import publish, snapshot_batches
 from dimflow.streaming.sources import run_available
 
 # ---------------------------------------------------------------------------------------
@@ -84,24 +84,6 @@ def upsert_staging_stream(
     run_available(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
-def snapshot_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshots written under ``root`` (folders ``batch=<id>``)."""
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .load(f"{root}/batch=*")
-            .select("path")
-        )
-        paths = [r[0] for r in files.collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    ids = {int(p.rsplit("/", 2)[-2].split("=", 1)[1]) for p in paths if p.rsplit("/", 2)[-2].startswith("batch=")}
-    return sorted(ids)
-
-
 def previous_snapshot(spark: SparkSession, root: str, batch_id: int, schema: T.StructType):
     """The snapshot the batch before ``batch_id`` wrote, or None for the first batch.
 
@@ -205,83 +187,26 @@ def merge_load_stream(
 ) -> list:
     """Merge each arriving staged load into the dimension, publishing after each load.
 
-    Merges only change current rows, so the dimension is kept as two parts under ``root``:
-    ``current/batch=<id>`` holds the current rows after a micro-batch, and
-    ``closed/batch=<id>`` the rows that batch closed (``closed/batch=-1`` holds the closed
-    rows of ``initial``). A batch reads the previous batch's current rows and the closed
-    parts of earlier batches (partition pruning on ``batch``), merges its loads in ascending
-    ``load_seq``, and overwrites its own two folders, so a retried batch is applied once and
-    the rows written per load follow the current set, not the whole history. ``view``, when
-    given, is repointed after each batch to the closed parts up to it plus its current rows.
-    Loads repeating a non-NULL key are skipped; their numbers are returned.
+    The dimension lives in a :class:`~dimflow.sources.history_store.HistoryStore` under
+    ``root``: micro-batch ``n`` writes version ``n`` (its current rows, and the rows its
+    loads closed) from version ``n - 1`` (or ``initial``), merging its loads in ascending
+    ``load_seq``; a retried batch rewrites the same folders, so each load is applied once,
+    and the rows written per load follow the current set, not the whole history. ``view``,
+    when given, is repointed to each version after it is written. Loads repeating a
+    non-NULL key are skipped; their numbers are returned.
     """
+    store = HistoryStore(spark, root, spec, initial.select(*spec.dimension_columns).schema)
     skipped: list = []
-    schema = initial.select(*spec.dimension_columns).schema
-    closed_root, current_root = f"{root}/closed", f"{root}/current"
-    live = F.coalesce(F.col(spec.is_current), F.lit(False))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            initial.select(*spec.dimension_columns).where(~live).write.mode("overwrite").parquet(f"{closed_root}/batch=-1")
-            current = initial.select(*spec.dimension_columns).where(live)
-        else:
-            current = spark.read.schema(schema).parquet(f"{current_root}/batch={batch_id - 1}")
-        closed = read_closed(spark, closed_root, schema, below=batch_id)
-        new_closed: list[DataFrame] = []
-        profiles = {
-            r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
-            for r in profile_loads(batch, spec.key, by=[load_col]).collect()
-        }
-        for seq in sorted(profiles):
-            prof = profiles[seq]
-            if prof.rejected:
-                skipped.append(seq)
-                continue
-            if prof.empty:
-                continue
-            stage = batch.where(F.col(load_col) == F.lit(seq)).select(*spec.columns)
-            full = current
-            for part in [closed, *new_closed]:
-                full = full.unionByName(part)
-            bcast = prof.bytes <= DEFAULT_BROADCAST_BYTES
-            piece = rewrite_dimension(current, stage, spec, broadcast=bcast).unionByName(
-                unseen_versions(stage, full, spec, broadcast=bcast)
-            ).checkpoint(eager=True)
-            current = piece.where(live)
-            new_closed.append(piece.where(~live))
-        done_closed = spark.createDataFrame([], schema)
-        for part in new_closed:
-            done_closed = done_closed.unionByName(part)
-        done_closed.write.mode("overwrite").parquet(f"{closed_root}/batch={batch_id}")
-        current.write.mode("overwrite").parquet(f"{current_root}/batch={batch_id}")
+        skipped.extend(store.write_version(batch_id, batch, load_col, initial=initial))
         if view:
-            publish_parts(spark, view, closed_root, f"{current_root}/batch={batch_id}", batch_id, spec)
+            store.publish(view, batch_id)
 
     run_available(load_stream.writeStream.foreachBatch(apply), checkpoint)
     return skipped
 
 
-def read_closed(spark: SparkSession, closed_root: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """The closed rows stored under ``closed_root`` by batches before ``below`` (all when None)."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.IntegerType())])
-    parts = spark.read.schema(with_batch).parquet(closed_root)
-    if below is not None:
-        parts = parts.where(F.col("batch") < F.lit(below))
-    return parts.drop("batch")
-
-
-def publish_parts(spark: SparkSession, view: str, closed_root: str, current_path: str, batch_id: int, spec=VEHICLE_SPEC) -> None:
-    """Point ``view`` at the closed parts up to ``batch_id`` plus that batch's current rows."""
-    cols = ", ".join(f"`{c}`" for c in spec.dimension_columns)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS "
-        f"SELECT {cols} FROM parquet.`{closed_root}` WHERE batch <= {int(batch_id)} "
-        f"UNION ALL SELECT {cols} FROM parquet.`{current_path}`"
-    )
-
-
-def merged_dimension(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def merged_dimension(spark: SparkSession, root: str, schema: T.StructType, spec=VEHICLE_SPEC) -> DataFrame:
     """The dimension left by the last completed batch of :func:`merge_load_stream`."""
-    batches = snapshot_batches(spark, f"{root}/current")
-    closed = read_closed(spark, f"{root}/closed", schema, below=batches[-1] + 1)
-    return spark.read.schema(schema).parquet(f"{root}/current/batch={batches[-1]}").unionByName(closed)
+    return HistoryStore(spark, root, spec, schema).read()

@@ -99,3 +99,24 @@ def test_publish_repoints_view_only_after_write(spark):
     with pytest.raises(Exception):
         publish_snapshot(failing, root, view)
     assert spark.table(view).count() == 5
+
+
+def test_history_store_versions_equal_replay(spark):
+    from dimflow.operators.history import replay_loads
+    from dimflow.sources.history_store import HistoryStore
+    from test_history import LOADS_SCHEMA, _loads
+    from test_scd import DIM_SCHEMA, SPEC, _random_state, _sort
+
+    rows = _loads(21, n_loads=3)
+    loads = spark.createDataFrame(rows, LOADS_SCHEMA)
+    dim = spark.createDataFrame(_random_state(spark, 4)[0], DIM_SCHEMA)
+    store = HistoryStore(spark, _tmp(), SPEC, dim.schema)
+    for version, seq in enumerate(sorted({r[-1] for r in rows})):
+        store.write_version(version, loads.where(F.col("seq") == seq), "seq", initial=dim if version == 0 else None)
+    view = "dim_store_" + uuid.uuid4().hex[:8]
+    store.publish(view, store.versions()[-1])
+    want = _sort([tuple(r) for r in replay_loads(dim, loads, SPEC, load_col="seq").dimension.collect()])
+    assert _sort([tuple(r) for r in store.read().collect()]) == want
+    assert _sort([tuple(r) for r in spark.table(view).collect()]) == want
+    # An earlier version stays readable.
+    assert store.read(0).count() >= dim.count()

@@ -133,6 +133,6 @@ def _merge_stream(spark, schema, src, dim, out, ck, spec):
     view = "dim_stream_" + uuid.uuid4().hex[:8]
     stream = parquet_stream(spark, src, schema, 1, recursive=True)
     vehicle_stream.merge_load_stream(spark, stream, dim, out, ck, spec=spec, view=view)
-    merged = vehicle_stream.merged_dimension(spark, out, dim.schema)
+    merged = vehicle_stream.merged_dimension(spark, out, dim.schema, spec=spec)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, spark.table(view).collect()), key=str)
     return merged
