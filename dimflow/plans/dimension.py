@@ -107,7 +107,7 @@ def staging_to_dimension(
     versions = store.versions()
     version = versions[-1] + 1 if versions else 0
     loads = stage.select(*VEHICLE_STAGING_COLUMNS).withColumn(LOAD_COL, F.lit(1))
-    store.write_version(version, loads, LOAD_COL, initial=dim if version == 0 else None)
+    store.write_version(version, loads, LOAD_COL, initial=dim if version == 0 else None, profiles={1: profile})
     store.publish(view, version)
     return "merged", version
 

@@ -67,10 +67,12 @@ class HistoryStore:
         load_col: str,
         initial: DataFrame | None = None,
         broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
+        profiles: dict | None = None,
     ) -> list:
         """Merge ``loads`` (ascending ``load_col``) into version ``version - 1`` (or into
         ``initial`` for version 0) and write version ``version``. Loads repeating a non-NULL
-        key are skipped; their numbers are returned."""
+        key are skipped; their numbers are returned. ``profiles`` (load -> LoadProfile) can
+        be passed when the caller has measured the loads already."""
         spec, live = self.spec, self._live()
         cols = list(spec.dimension_columns)
         if version == 0:
@@ -83,10 +85,11 @@ class HistoryStore:
         closed = self.closed(version)
         new_closed: list[DataFrame] = []
         skipped = []
-        profiles = {
-            r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
-            for r in profile_loads(loads, spec.key, by=[load_col]).collect()
-        }
+        if profiles is None:
+            profiles = {
+                r[load_col]: LoadProfile(int(r["rows"]), int(r["repeated_keys"]), int(r["bytes"] or 0))
+                for r in profile_loads(loads, spec.key, by=[load_col]).collect()
+            }
         for seq in sorted(profiles):
             prof = profiles[seq]
             if prof.rejected:
