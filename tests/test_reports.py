@@ -201,3 +201,14 @@ def test_landing_to_staging_picks_a_latest_row_per_key(spark, data_root, folder)
         on_latest, [staged[c].eqNullSafe(on_latest[c]) for c in VEHICLE_STAGING_COLUMNS], "left_semi"
     )
     assert matched.count() == staged.count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rejected_loads_are_the_loads_with_repeated_keys(spark, data_root, folder):
+    from dimflow.plans import dimension
+
+    d = os.path.join(data_root, folder)
+    loads = dimension.staged_loads(spark, d)
+    rejected = {r.load_seq for r in dimension.rejected_loads(loads).collect()}
+    repeated = {r.load_seq for r in dimension.vehicle_staging_duplicate_keys(spark, d).collect()}
+    assert rejected == repeated
