@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import decontaminate, html_text, neighbours, packing, sharding, substrings, token_files, toxicity, url_filter
+from dimflow.llm import decontaminate, html_text, neighbours, packing, sharding, similar, substrings, token_files, toxicity, url_filter
 from dimflow.llm.tokens import tokenizer_text
 from dimflow.session import load_table, new_work_dir
 
@@ -89,3 +89,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding, searched among all rows."""
     return neighbours.nearest_neighbours(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return similar.similar_groups(load_table(spark, data_dir, "documents"))
