@@ -96,9 +96,9 @@ def _ngram_counts(sample: DataFrame) -> DataFrame:
 def _fit(rows: list, ratio: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression on the log-count ratios of each text's features, by gradient descent."""
     label = np.array([r["toxic"] for r in rows], dtype=float)
-    row = np.repeat(np.arange(len(rows)), [len(r["features"]) for r in rows])
-    feature = np.array([f for r in rows for f in r["features"]], dtype=np.int64)
-    value, m = ratio[feature], len(ratio)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r["features"]) // 4 for r in rows])
+    feature = np.frombuffer(b"".join(r["features"] for r in rows), dtype="<i4")
+    value, m = ratio[feature].astype(np.float32), len(ratio)
     weight, mean, square, rate = np.zeros(m + 1), np.zeros(m + 1), np.zeros(m + 1), 0.02
     weight[m] = np.log((label.sum() + 1) / (len(label) - label.sum() + 1))
     for step in range(1, steps + 1):
@@ -110,7 +110,7 @@ def _fit(rows: list, ratio: np.ndarray, steps: int = 400, penalty: float = 1e-3)
     return weight[:m] * ratio, float(weight[m])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = 12_000, max_features: int = 20_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = 12_000, max_features: int = 8_000) -> ToxicityModel:
     """Fit a model on the labelled rows of ``docs``.
 
     ``labels`` has the key and a 0/1 column. At most ``max_rows`` labelled keys, chosen by a hash
@@ -143,10 +143,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     def present(batches):
         for batch in batches:
             for first, rows, row, feature in model.features(batch.column(0)):
-                bounds = pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, rows), pa.ListArray.from_arrays(bounds, pa.array(feature))], names=["toxic", "features"])
+                bounds = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32) * 4
+                packed = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(bounds), pa.py_buffer(feature.astype("<i4"))])
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, rows), packed], names=["toxic", "features"])
 
-    weights, intercept = _fit(sample.mapInArrow(present, "toxic int, features array<long>").collect(), ratio)
+    weights, intercept = _fit(sample.mapInArrow(present, "toxic int, features binary").collect(), ratio)
     return ToxicityModel(model.keys, weights, intercept)
 
 
