@@ -17,7 +17,8 @@ def _field_pattern(sep: str, quote: str) -> str:
     s, q = re.escape(sep), re.escape(quote)
     # Each field is matched together with the separator in front of it; the line is given a
     # leading separator so that every match is non-empty and empty fields are kept.
-    return f"{s}({q}(?:[^{q}]|{q}{q})*{q}(?={s}|$)|[^{s}]*)"
+    # The quantifiers are possessive: the matcher keeps no state per character, however long a field.
+    return f"{s}({q}(?:[^{q}]++|{q}{q})*+{q}(?={s}|$)|[^{s}]*+)"
 
 
 def split_fields(line: Column, sep: str = ";", quote: str = '"') -> Column:

@@ -93,7 +93,7 @@ def replay_loads(
             (result.skipped if step.status == "rejected" else result.empty).append(seq)
             if summarize:
                 result.summary.append((seq, step.status, profiles[seq].rows, 0, 0, 0))
-            log.info("load %s %s", seq, step.status)
+            log.warning("load %s %s", seq, step.status)
             continue
         piece = store(step.dimension)
         if summarize:

@@ -136,43 +136,35 @@ def compact_landing(spark: SparkSession, path: str, scratch: str) -> DataFrame:
     """Keep one row per mapping pair in a landing folder that several runs appended to.
 
     The winner has the greatest ingest date (NULL lowest), then the latest
-    ``ingest_timestamp``. Only partitions that lose rows are rewritten: their kept rows are
-    first written to ``scratch`` (a new folder), then each such partition of ``path`` is
-    replaced by dynamic partition overwrite, so old files go only after the new ones exist.
-    A partition left without rows is emptied by a static partition overwrite.
-    Returns the compacted landing rows.
+    ``ingest_timestamp``. The winners are decided once and stored in ``scratch`` (a new folder);
+    only partitions that lose rows are then replaced from there. A partition all of whose rows
+    are superseded is emptied. Returns the compacted landing rows.
     """
     rows = read_station_landing(spark, path)
-    winners = latest_station_rows(rows, by_ingest_time=True)
-    # Partitions whose row count shrinks are the ones to rewrite.
+    latest_station_rows(rows, by_ingest_time=True).write.partitionBy(*INGEST_PARTS).parquet(scratch)
+    winners = read_station_landing(spark, scratch)
     before = rows.groupBy(*INGEST_PARTS).agg(F.count(F.lit(1)).alias("n_before"))
     after = winners.groupBy(*INGEST_PARTS).agg(F.count(F.lit(1)).alias("n_after"))
-    changed = (
-        before.join(after, [before[p].eqNullSafe(after[p]) for p in INGEST_PARTS], "left")
-        .select(*[before[p] for p in INGEST_PARTS], "n_before", F.coalesce("n_after", F.lit(0)).alias("n_after"))
-        .where(F.col("n_after") < F.col("n_before"))
-    )
-    changed_rows = winners.alias("w").join(
-        changed.alias("c"), [F.col(f"w.{p}").eqNullSafe(F.col(f"c.{p}")) for p in INGEST_PARTS], "left_semi"
-    )
-    # Decide everything from the old files before any of them is replaced.
-    emptied = changed.where(F.col("n_after") == 0).select(*INGEST_PARTS).collect()
-    changed_rows.write.mode("overwrite").partitionBy(*INGEST_PARTS).parquet(scratch)
-    staged = read_station_landing(spark, scratch)
+    same_part = lambda x, y: [x[p].eqNullSafe(y[p]) for p in INGEST_PARTS]
+    counts = before.join(after, same_part(before, after), "left")
+    shrunk = counts.where(F.coalesce("n_after", F.lit(0)) < F.col("n_before")).select(*[before[p] for p in INGEST_PARTS], "n_after")
+    # One row per landing partition; decided before any old file is replaced.
+    changed = shrunk.collect()
+    kept = spark.createDataFrame([tuple(r[p] for p in INGEST_PARTS) for r in changed if r["n_after"]], ", ".join(f"{p} string" for p in INGEST_PARTS))
     (
-        staged.write.mode("overwrite")
+        winners.join(F.broadcast(kept), same_part(winners, kept), "left_semi")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*INGEST_PARTS)
         .parquet(path)
     )
-    if emptied:
+    if emptied := [r for r in changed if not r["n_after"]]:
         table = register_station_landing(spark, path, prefix="compact_")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in station_landing_schema().fields if f.name not in INGEST_PARTS)
         for part in emptied:
-            spec = ", ".join(
-                f"{p} = {'NULL' if part[p] is None else repr(str(part[p]))}" for p in INGEST_PARTS
-            )
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {', '.join(STATION_COLUMNS)}, ingest_timestamp FROM {table} WHERE false")
+            spec = ", ".join(f"{p} = {'NULL' if part[p] is None else repr(str(part[p]))}" for p in INGEST_PARTS)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
     return read_station_landing(spark, path)
 
 
@@ -325,10 +317,9 @@ def station_distinct_pairs_approx(spark: SparkSession, data_dir: str, rsd: float
     parts = ingest_date_parts(F.col("path"))
     k1, k2 = STATION_KEY
     return (
-        rows.where(F.col(k1).isNotNull() & F.col(k2).isNotNull())
-        .select(parts["ingest_year"].alias("ingest_year"), parts["ingest_month"].alias("ingest_month"), k1, k2)
+        rows.select(parts["ingest_year"].alias("ingest_year"), parts["ingest_month"].alias("ingest_month"), k1, k2)
         .groupBy("ingest_year", "ingest_month")
-        .agg(F.approx_count_distinct(F.struct(k1, k2), rsd).cast("double").alias("approx_pairs"))
+        .agg(F.approx_count_distinct(F.when(F.col(k1).isNotNull() & F.col(k2).isNotNull(), F.struct(k1, k2)), rsd).cast("double").alias("approx_pairs"))
     )
 
 

@@ -202,8 +202,8 @@ def vehicle_hot_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
 
 
 def _heavy_hitter_summary(capacity: int):
-    """Per-partition Misra-Gries summary: exact counts of the partition's keys reduced to
-    at most ``capacity`` counters (each count lowered by the (capacity+1)-th largest)."""
+    """Per-partition Misra-Gries summary: counts of the partition's keys, after every batch reduced
+    to at most ``capacity`` counters (each count lowered by the (capacity+1)-th largest)."""
 
     def summarise(batches):
         import pandas as pd
@@ -212,13 +212,14 @@ def _heavy_hitter_summary(capacity: int):
         for pdf in batches:
             vc = pdf[VEHICLE_KEY].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            # Lowered after every batch, so no more than a batch's keys are held besides.
+            if len(counts) > capacity:
+                counts = counts.sort_values(ascending=False)
+                counts = counts.iloc[:capacity] - counts.iloc[capacity]
+                counts = counts[counts > 0]
         if counts is None or counts.empty:
             return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[capacity] if len(counts) > capacity else 0
-        kept = counts.iloc[:capacity] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({VEHICLE_KEY: kept.index.astype(object), "count": kept.values.astype("int64")})
+        yield pd.DataFrame({VEHICLE_KEY: counts.index.astype(object), "count": counts.values.astype("int64")})
 
     return summarise
 
@@ -302,7 +303,9 @@ def vehicle_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = vehicle_landing(spark, data_dir)
     strings = {f.name for f in landing.schema.fields if f.dataType.typeName() == "string"}
     cols = list(VEHICLE_SOURCE_TYPES)
-    as_text = landing.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    times = {f.name for f in landing.schema.fields if f.dataType.typeName() == "timestamp"}
+    # Instants as numbers: their text repeats an hour when a session's time zone changes clocks.
+    as_text = landing.select(*[(F.unix_micros(c) if c in times else F.col(c)).cast("string").alias(c) for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     blank_cols = F.array(*[F.lit(c) for c in cols if c in strings])

@@ -40,18 +40,7 @@ def publish_snapshot(df: DataFrame, root: str, view: str | None = None) -> str:
 
 
 def snapshot_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshots written under ``root`` (folders ``batch=<id>``)."""
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .load(f"{root}/batch=*")
-            .select("path")
-        )
-        paths = [r[0] for r in files.collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    ids = {int(p.rsplit("/", 2)[-2].split("=", 1)[1]) for p in paths if p.rsplit("/", 2)[-2].startswith("batch=")}
-    return sorted(ids)
+    """Ids of the complete snapshots under ``root``: folders ``batch=<id>`` whose write ended."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(x.getPath().getParent().getName().split("=", 1)[1]) for x in found or [])

@@ -7,9 +7,9 @@ from pyspark.sql import types as T
 
 from dimflow.sources.inbound import file_rows
 
-# Files older than this relative to the newest seen file would be ignored by the file
-# source; it is set wide so that backfilled drops are still picked up.
-MAX_FILE_AGE = "3650d"
+# The file source ignores files older than this relative to the newest one it has seen. Copied
+# and archived files may carry any time, so the age is longer than file times reach back.
+MAX_FILE_AGE = "36500d"
 
 
 def inbound_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

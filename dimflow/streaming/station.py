@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from dimflow.plans.station import landing_rows, latest_station_rows
 from dimflow.schema import INGEST_PARTS, STATION_LANDING_COLUMNS, STATION_STAGING_COLUMNS, station_landing_schema
+from dimflow.sources.landing import register_dataset
 from dimflow.sources.staging import truncate_and_load
 from dimflow.streaming.sources import inbound_file_stream, parquet_stream, run_available
 
@@ -46,11 +47,21 @@ def land_new_files(spark: SparkSession, inbound: str, landing: str, checkpoint:
     All new files form one batch (no per-trigger file cap), so the latest-row rule sees the
     whole run. A rerun without new files does nothing.
     """
-    files = inbound_file_stream(spark, inbound)
+    land_file_stream(inbound_file_stream(spark, inbound), landing, checkpoint)
+
+
+def land_file_stream(files: DataFrame, landing: str, checkpoint: str) -> None:
+    """One incremental run over a stream of file rows (path, modified_at, content)."""
     writer = files.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, landing))
     run_available(writer, checkpoint)
 
 
+def register_incremental_landing(spark: SparkSession, path: str, table: str, database: str | None = None) -> str:
+    """Catalog table over a folder landed by incremental runs, the run being a partition column."""
+    parts = {p: "string" for p in INGEST_PARTS} | {RUN_COL: "bigint"}
+    return register_dataset(spark, path, table, parts, database=database, schema=station_landing_schema())
+
+
 def incremental_landing_schema() -> T.StructType:
     return T.StructType(station_landing_schema().fields + [T.StructField(RUN_COL, T.LongType())])
 

@@ -147,11 +147,9 @@ def run_daily_counts(landing_stream: DataFrame, sink: str, checkpoint: str, late
 
 def open_daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Counts of the dates not final yet, read from the (date, key) state of the stream."""
-    for op in (0, 1):
-        try:
-            state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            continue
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct().orderBy("operatorId").collect()
+    for op in (r[0] for r in operators):
+        state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
         key_fields = [f.name for f in state.schema["key"].dataType.fields]
         if VEHICLE_KEY in key_fields:
             count_field = state.schema["value"].dataType.fields[0].name
