@@ -10,7 +10,7 @@ are the connected components of these links. No link between different texts is
 3. In a tile, sets are compared by bitmap signatures whose width follows the set's size. Differing
    bits bound the overlap from above, so nearly all dissimilar pairs end here.
 4. What is left is compared exactly, as sorted arrays. Large tiles first only link each document
-   to one representative. A second pass over them compares what is then still apart.
+   to a representative, with new ones in each turn. A last pass compares all that is still apart.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from dimflow.session import new_work_dir
 
 #: Tiles of at most this many documents give all their pairs at once.
 SMALL_TILE = 12
+#: Turns over the large tiles after the first; the last one compares all that is still apart.
+TURNS = 2
 
 
 def shingle_sets(texts: pa.Array, words_each: int):
@@ -54,8 +56,11 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def bitmap_width(sizes: np.ndarray) -> np.ndarray:
-    """Bits of a set's signature: the power of two from its size up, 64 at least."""
-    return np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    """Bits of a set's signature: a power of two, four to eight for each shingle, 64 at least.
+
+    Narrower ones fill up, and then hide differences that would tell two sets apart.
+    """
+    return np.maximum(64, 4 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
 
 
 def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -164,11 +169,12 @@ class _Signatures:
         return out
 
 
-def _candidates(percent: int, again: bool):
+def _candidates(percent: int, turn: int, last: bool):
     """Pairs of sets in each tile (hash, set, size, bits, group) that may be similar.
 
-    First pass: all pairs of a small tile; in a large one, each set with one representative at
-    least. Second pass: all pairs of a tile that are in different groups by now.
+    Turn 0 has all pairs of the small tiles. In a large tile, every turn takes sets as
+    representatives until each other one may be similar to one of them; the last turn instead has
+    all pairs. Pairs that are in one group by now are left out.
     """
 
     def pairs(batches):
@@ -185,17 +191,19 @@ def _candidates(percent: int, again: bool):
                 right.append(owner[b[found]])
                 return found
 
-            if not again:
+            if turn == 0:
                 after = np.repeat(cuts[1:], tile) - np.arange(len(key)) - 1
                 after[np.repeat(tile, tile) > SMALL_TILE] = 0
                 first = np.repeat(np.arange(len(key)), after)
                 compare(first, first + 1 + runs(after))
             for start, end in zip(cuts[:-1][tile > SMALL_TILE], cuts[1:][tile > SMALL_TILE]):
                 rest = np.arange(start, end)
-                if not again:
+                if not last:
+                    rest = rest[np.argsort(mix(owner[rest].view(np.uint64) + np.uint64(turn)))]
                     while len(rest) > 1:
                         head, rest = rest[0], rest[1:]
-                        rest = rest[~compare(np.full(len(rest), head), rest)]
+                        apart = np.flatnonzero(group[rest] != group[head])
+                        rest = np.delete(rest, apart[compare(np.full(len(apart), head), rest[apart])])
                     continue
                 _, of, count = np.unique(group[rest], return_inverse=True, return_counts=True)
                 most = of == count.argmax()
@@ -250,7 +258,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     signed = stored(source.select("id", F.xxhash64("text").alias("text_hash"), _signatures(words_each)(F.col("text")).alias("s")).select("id", "text_hash", "s.*"), "signed")
     # Equal sets are one set from here on, standing for all their documents.
-    sets = stored(signed.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("bits").alias("bits")), "sets")
+    sets = stored(signed.where("size > 0").groupBy("set").agg(F.min(F.struct("id", "text_hash")).alias("one"), F.first("bits").alias("bits")).select("set", "one.*", "bits"), "sets")
 
     postings = source.select("text").mapInArrow(_least_hashes(words_each, percent), "hash long, set long, size int")
     shared = stored(postings.repartition("hash").sortWithinPartitions("hash", "set").mapInArrow(_shared, postings.schema), "shared")
@@ -261,23 +269,25 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     partner = ranked.withColumn("partner", F.expr(f"ceil(size * {percent} / 100)"))
     tiles = stored(partner.where(f"place > least(partner div 32 + 4, ceil(partner * {percent} / 100) - 1)").select("hash", "set", "size"), "tiles")
 
-    def linked(rows: DataFrame, again: bool, name: str) -> DataFrame:
+    def linked(rows: DataFrame, turn: int, last: bool = False) -> DataFrame:
+        name = f"turn-{turn}"
         signs = sets.select("set", "bits")
         ordered = rows.join(signs, "set").select("hash", "set", "size", "bits", "group").repartition("hash").sortWithinPartitions("hash", "size", "set")
-        pairs = stored(ordered.mapInArrow(_candidates(percent, again), "a long, b long").distinct(), f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("set", "id")
-        texts = stored(source.join(wanted, "id").select("set", "text").where(_signatures(words_each)(F.col("text"))["set"] == F.col("set")).dropDuplicates(["set"]), f"{name}-texts")
+        pairs = stored(ordered.mapInArrow(_candidates(percent, turn, last), "a long, b long").distinct(), f"{name}-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("set", "id", "text_hash")
+        texts = stored(source.join(wanted, "id").where(F.xxhash64("text") == F.col("text_hash")).select("set", "text").dropDuplicates(["set"]), f"{name}-texts")
         sides = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         return stored(sides.where(similar_texts(F.col("left"), F.col("right"), words_each, percent)).select("a", "b"), f"{name}-links")
 
-    links = linked(tiles.withColumn("group", F.col("set")), False, "first")
+    links = linked(tiles.withColumn("group", F.col("set")), 0)
     groups = connected_components(links)
-    # Large tiles may hold links that their representatives did not show.
-    grouped = tiles.join(groups, tiles["set"] == groups["node"], "left").select("hash", "set", "size", F.coalesce("component", "set").alias("group"))
-    apart = grouped.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where(f"n > {SMALL_TILE} AND low < high").select("hash")
-    more = linked(grouped.join(apart, "hash", "left_semi"), True, "second")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    for turn in range(1, TURNS + 1):
+        grouped = tiles.join(groups, tiles["set"] == groups["node"], "left").select("hash", "set", "size", F.coalesce("component", "set").alias("group"))
+        apart = grouped.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where(f"n > {SMALL_TILE} AND low < high").select("hash")
+        more = linked(grouped.join(apart, "hash", "left_semi"), turn, last=turn == TURNS)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
 
     members = signed.select("id", "text_hash", "size", "set").join(groups, signed["set"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set"))
     smallest = members.where("size > 0").groupBy("group").agg(F.min("id").alias("smallest"))

@@ -103,16 +103,9 @@ def text_scores(texts: DataFrame, contexts: DataFrame, alphabet: int = 256) -> D
 
 
 def _threshold(scored: DataFrame) -> float:
-    """The point between the class means at equal distance in standard deviations."""
-    stats = scored.where("allow IS NOT NULL AND held_out").groupBy("allow").agg(
-        F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()
-    by = {r["allow"]: r for r in stats}
-    if len(by) < 2:
-        return 0.0
-    good, bad = by[True], by[False]
-    spread = good["spread"] + bad["spread"]
-    share = bad["spread"] / spread if spread else 0.5
-    return bad["mean"] + share * (good["mean"] - bad["mean"])
+    """The middle between the mean scores of held-out accepted and rejected texts."""
+    means = scored.where("allow IS NOT NULL AND held_out").groupBy("allow").agg(F.avg("score").alias("mean")).collect()
+    return sum(r["mean"] for r in means) / 2 if len(means) == 2 else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> DataFrame:
