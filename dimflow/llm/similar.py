@@ -284,7 +284,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     for turn in range(1, TURNS + 1):
         grouped = tiles.join(groups, tiles["set"] == groups["node"], "left").select("hash", "set", "size", F.coalesce("component", "set").alias("group"))
         apart = grouped.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where(f"n > {SMALL_TILE} AND low < high").select("hash")
-        more = linked(grouped.join(apart, "hash", "left_semi"), turn, last=turn == TURNS)
+        # Stored first: Spark would drop the repartitioning by hash after a join on it, and may then
+        # read that join's shuffle locally, which tears tiles apart.
+        rows = stored(grouped.join(apart, "hash", "left_semi"), f"turn-{turn}-rows")
+        more = linked(rows, turn, last=turn == TURNS)
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
