@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm.components import connected_components
+from dimflow.llm.scratch import Scratch
 from dimflow.llm.words import NON_SPACE, mix, owners, runs, sequence_hashes, split_words, text_slices, whole, window_hashes
 from dimflow.session import new_work_dir
 
@@ -249,11 +250,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     included. Documents without words (or NULL) link with nothing. Rows repeating a key are
     judged one by one. Other columns are not read.
     """
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "similar")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    scratch = Scratch(docs.sparkSession, "similar")
+    stored = scratch.store
 
     source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     signed = stored(source.select("id", F.xxhash64("text").alias("text_hash"), _signatures(words_each)(F.col("text")).alias("s")).select("id", "text_hash", "s.*"), "signed")
@@ -268,6 +266,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     # hashes that two similar sets share, the rarest then stays in both.
     partner = ranked.withColumn("partner", F.expr(f"ceil(size * {percent} / 100)"))
     tiles = stored(partner.where(f"place > least(partner div 32 + 4, ceil(partner * {percent} / 100) - 1)").select("hash", "set", "size"), "tiles")
+    scratch.drop("shared")
 
     def linked(rows: DataFrame, turn: int, last: bool = False) -> DataFrame:
         name = f"turn-{turn}"
@@ -277,7 +276,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("set", "id", "text_hash")
         texts = stored(source.join(wanted, "id").where(F.xxhash64("text") == F.col("text_hash")).select("set", "text").dropDuplicates(["set"]), f"{name}-texts")
         sides = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-        return stored(sides.where(similar_texts(F.col("left"), F.col("right"), words_each, percent)).select("a", "b"), f"{name}-links")
+        links = stored(sides.where(similar_texts(F.col("left"), F.col("right"), words_each, percent)).select("a", "b"), f"{name}-links")
+        scratch.drop(f"{name}-pairs", f"{name}-texts")
+        return links
 
     links = linked(tiles.withColumn("group", F.col("set")), 0)
     groups = connected_components(links)
@@ -288,11 +289,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         # read that join's shuffle locally, which tears tiles apart.
         rows = stored(grouped.join(apart, "hash", "left_semi"), f"turn-{turn}-rows")
         more = linked(rows, turn, last=turn == TURNS)
+        scratch.drop(f"turn-{turn}-rows")
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
 
-    members = signed.select("id", "text_hash", "size", "set").join(groups, signed["set"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set"))
+    grouped = signed.join(groups, signed["set"] == groups["node"], "left")
+    members = stored(grouped.select("id", "text_hash", "size", F.coalesce("component", "set").alias("group")), "members")
+    scratch.drop_all_but("members")
     smallest = members.where("size > 0").groupBy("group").agg(F.min("id").alias("smallest"))
     found = members.join(smallest, "group", "left")
     own = F.when(F.col("size") > 0, F.col("smallest"))
