@@ -29,6 +29,8 @@ from dimflow.session import new_work_dir
 SMALL_TILE = 12
 #: Turns over the large tiles after the first; the last one compares all that is still apart.
 TURNS = 2
+#: How many of a set's first tiles the last turn knows, to give a pair in one tile only.
+LEADING = 16
 
 
 def shingle_sets(texts: pa.Array, words_each: int):
@@ -170,24 +172,36 @@ class _Signatures:
         return out
 
 
+def _met_before(leading: np.ndarray, a: np.ndarray, b: np.ndarray, tile: np.ndarray) -> np.ndarray:
+    """Which pairs of rows (a, b) share a tile of smaller hash, as far as their first tiles tell."""
+    x, y = leading[a], leading[b]
+    return ((x[:, :, None] == y[:, None, :]) & (x < tile[:, None])[:, :, None]).any(axis=(1, 2))
+
+
 def _candidates(percent: int, turn: int, last: bool):
     """Pairs of sets in each tile (hash, set, size, bits, group) that may be similar.
 
     Turn 0 has all pairs of the small tiles. In a large tile, every turn takes sets as
     representatives until each other one may be similar to one of them; the last turn instead has
-    all pairs. Pairs that are in one group by now are left out.
+    all pairs. Pairs that are in one group by now are left out. The last turn also leaves a pair
+    to the first tile that both sets have among their ``leading`` ones: if that tile is large, the
+    pair is given there, and if it is small, turn 0 has judged it.
     """
 
     def pairs(batches):
         for table in _tiles(batches):
             key, owner, size, group = (table.column(c).to_numpy() for c in (0, 1, 2, 4))
             signs = _Signatures(size, table.column(3).combine_chunks())
+            if last:
+                leading = table.column(5).combine_chunks().flatten().to_numpy().reshape(-1, LEADING)
             cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
             tile = np.diff(cuts)
             left, right = [], []
 
             def compare(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                 found = signs.may_link(a, b, percent)
+                if last:
+                    found[found] = ~_met_before(leading, a[found], b[found], key[a[found]])
                 left.append(owner[a[found]])
                 right.append(owner[b[found]])
                 return found
@@ -270,8 +284,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     def linked(rows: DataFrame, turn: int, last: bool = False) -> DataFrame:
         name = f"turn-{turn}"
-        signs = sets.select("set", "bits")
-        ordered = rows.join(signs, "set").select("hash", "set", "size", "bits", "group").repartition("hash").sortWithinPartitions("hash", "size", "set")
+        signs, columns = sets.select("set", "bits"), ["hash", "set", "size", "bits", "group"]
+        if last:
+            first = f"slice(concat(array_sort(collect_list(hash)), array_repeat({2**63 - 1}L, {LEADING})), 1, {LEADING})"
+            signs, columns = signs.join(tiles.groupBy("set").agg(F.expr(first).alias("leading")), "set"), [*columns, "leading"]
+        ordered = rows.join(signs, "set").select(columns).repartition("hash").sortWithinPartitions("hash", "size", "set")
         pairs = stored(ordered.mapInArrow(_candidates(percent, turn, last), "a long, b long").distinct(), f"{name}-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("set", "id", "text_hash")
         texts = stored(source.join(wanted, "id").where(F.xxhash64("text") == F.col("text_hash")).select("set", "text").dropDuplicates(["set"]), f"{name}-texts")

@@ -58,6 +58,13 @@ def test_similar_groups(docs):
     assert sorted(r["doc_id"] for r in kept.where("doc_id IS NOT NULL").collect()) == sorted({i for i in group if group[i] == i})
 
 
+def test_a_pair_is_left_to_its_first_shared_tile():
+    none = 2**63 - 1
+    leading = np.array([[-5, 2, 9, none], [-4, 2, 9, none], [9, none, none, none]])
+    a, b = np.array([0, 0, 0, 1]), np.array([1, 1, 2, 2])
+    assert similar._met_before(leading, a, b, np.array([2, 9, 9, 9])).tolist() == [False, True, False, False]
+
+
 def test_repeated_passages(docs):
     rows = [(r["doc_id"], (r["text"] or "").split()) for r in docs.collect()]
     first = {}
