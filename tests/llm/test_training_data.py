@@ -42,17 +42,34 @@ def _lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_similar_groups(docs):
+def _check_groups(docs):
     rows = [(r["doc_id"], re.findall(r"[^\x20\x09-\x0D]+", _lower(r["text"]))) for r in docs.where("doc_id IS NOT NULL").collect()]
     sets = [(i, {tuple(w[k: k + 5]) for k in range(max(len(w) - 4, min(len(w), 1)))}) for i, w in rows]
+    links = [(i, j) for i, a in sets for j, b in sets if a and b and 100 * len(a & b) >= 75 * len(a | b)]
     group = {i: i for i, _ in sets}
     for _ in sets:
-        for i, a in sets:
-            for j, b in sets:
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
     got = similar.similar_groups(docs).where("doc_id IS NOT NULL").collect()
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got} == {(i, len(s), group[i]) for i, s in sets}
+    return group
+
+
+def test_similar_groups_of_many_near_copies(spark):
+    """More near copies than a small tile holds, many of them just below or above the threshold."""
+    rng = random.Random(5)
+    base, rows = rng.choices(WORDS, k=120), []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4])):
+            words[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(words)))
+    group = _check_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert 1 < len(set(group.values())) < 60
+
+
+def test_similar_groups(docs):
+    group = _check_groups(docs)
     kept = similar.keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.where("doc_id IS NOT NULL").collect()) == sorted({i for i in group if group[i] == i})
