@@ -218,3 +218,19 @@ def test_main_text():
       <p>First, long   paragraph<br>of text.<p>Second <b>bo</b>ld one.</p><div id="comments"><p>Reader: nice.</p></div></article><footer>(c)</footer></body></html>"""
     assert html_text.main_text(page) == "Head & line\n\nFirst, long paragraph of text.\n\nSecond bold one."
     assert [html_text.main_text(x) for x in ("", "<p>", "<script>x</script>", "plain")] == ["", "", "", "plain"]
+
+
+def test_main_text_inside_marked_elements():
+    """Names that only mention furniture hide no article; comments and adverts longer than it stay out."""
+    line = "A sentence, with commas, that goes on for quite a while, as in any article."
+    text, menu = f"<p>{line}</p>", "<ul><li>Home</li><li>About</li></ul>"
+    widget = '<div class="my-widget"><div class="my-widget-container">{}</div></div>'.format
+    pages = [
+        f'<div>{menu}</div><div class="content has-sidebar"><article>{text * 3}</article><div class="sidebar">Side</div></div>',
+        f'<div>{menu}</div><div class="content has-sidebar">{text * 3}<div class="sidebar">Side</div></div>',
+        f'<div><div class="my-widget my-widget-menu">{menu}</div>{widget(text) * 3}</div>',
+        f"<form><div>{menu}</div><main>{text * 3}</main></form>",
+        f'<main><article>{text * 3}</article><div id="comments">{"<article><p>Reader: " + line * 3 + "</p></article>"}</div></main>',
+        f'<div class="ad"><p>{"Buy, buy, buy! " * 90}</p></div><article>{text * 3}</article>',
+    ]
+    assert [html_text.main_text(page) for page in pages] == ["\n\n".join([line] * 3)] * len(pages)
