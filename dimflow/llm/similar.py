@@ -291,7 +291,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         ordered = rows.join(signs, "set").select(columns).repartition("hash").sortWithinPartitions("hash", "size", "set")
         pairs = stored(ordered.mapInArrow(_candidates(percent, turn, last), "a long, b long").distinct(), f"{name}-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("set", "id", "text_hash")
-        texts = stored(source.join(wanted, "id").where(F.xxhash64("text") == F.col("text_hash")).select("set", "text").dropDuplicates(["set"]), f"{name}-texts")
+        hashed = source.select(F.col("id").alias("own"), F.xxhash64("text").alias("own_hash"), "text")
+        found = hashed.join(wanted, F.col("own").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
+        texts = stored(found.select("set", "text").dropDuplicates(["set"]), f"{name}-texts")
         sides = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         links = stored(sides.where(similar_texts(F.col("left"), F.col("right"), words_each, percent)).select("a", "b"), f"{name}-links")
         scratch.drop(f"{name}-pairs", f"{name}-texts")

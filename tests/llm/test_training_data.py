@@ -68,6 +68,13 @@ def test_similar_groups_of_many_near_copies(spark):
     assert 1 < len(set(group.values())) < 60
 
 
+def test_similar_groups_with_a_copy_without_key(spark):
+    text = " ".join(WORDS[:100])
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " more"), (3, "other")], "doc_id long, text string")
+    assert {(r["doc_id"], r["component_id"]) for r in similar.similar_groups(docs).collect()} == {(None, 1), (1, 1), (2, 1), (3, 3)}
+    assert sorted(r["doc_id"] or 0 for r in similar.keep_one_per_group(docs).collect()) == [0, 1, 3]
+
+
 def test_similar_groups(docs):
     group = _check_groups(docs)
     kept = similar.keep_one_per_group(docs)
