@@ -94,23 +94,36 @@ def _ngram_counts(sample: DataFrame) -> DataFrame:
 
 
 def _fit(rows: list, ratio: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Logistic regression on the log-count ratios of each text's features, by gradient descent."""
-    label = np.array([r["toxic"] for r in rows], dtype=float)
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r["features"]) // 4 for r in rows])
-    feature = np.frombuffer(b"".join(r["features"] for r in rows), dtype="<i4")
-    value, m = ratio[feature].astype(np.float32), len(ratio)
+    """Logistic regression on the log-count ratios of each text's features, by gradient descent.
+
+    ``rows`` is emptied on the way.
+    """
+    label, m = np.array([r["toxic"] for r in rows], dtype=float), len(ratio)
+    # Each step goes through the texts in parts, so that it needs little memory besides the features.
+    parts = []
+    for first in range(0, len(rows), 500):
+        packed = [r["features"] for r in rows[first: first + 500]]
+        count = np.array([len(x) // 4 for x in packed])
+        parts.append((slice(first, first + len(packed)), count, np.flatnonzero(count), np.frombuffer(b"".join(packed), dtype="<i4")))
+        rows[first: first + 500] = [None] * len(packed)
     weight, mean, square, rate = np.zeros(m + 1), np.zeros(m + 1), np.zeros(m + 1), 0.02
     weight[m] = np.log((label.sum() + 1) / (len(label) - label.sum() + 1))
     for step in range(1, steps + 1):
-        margin = np.bincount(row, value * weight[feature], len(rows)) + weight[m]
-        miss = 1 / (1 + np.exp(-np.clip(margin, -500, 500))) - label
-        slope = np.append(np.bincount(feature, value * miss[row], m) / len(rows) + penalty * weight[:m], miss.mean())
+        scaled, slope, missed = weight[:m] * ratio, np.zeros(m), 0.0
+        for texts, count, filled, feature in parts:
+            margin = np.full(len(count), weight[m])
+            if len(filled):
+                margin[filled] += np.add.reduceat(scaled[feature], (np.cumsum(count) - count)[filled])
+            miss = 1 / (1 + np.exp(-np.clip(margin, -500, 500))) - label[texts]
+            slope += np.bincount(feature, np.repeat(miss, count), m)
+            missed += miss.sum()
+        slope = np.append(slope * ratio / len(label) + penalty * weight[:m], missed / len(label))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weight -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weight[:m] * ratio, float(weight[m])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = 12_000, max_features: int = 8_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_rows: int = 12_000, max_features: int = 20_000) -> ToxicityModel:
     """Fit a model on the labelled rows of ``docs``.
 
     ``labels`` has the key and a 0/1 column. At most ``max_rows`` labelled keys, chosen by a hash

@@ -220,6 +220,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(set(model.score(pa.array([None, ""])).tolist())) == 1
 
 
+def test_toxicity_keeps_a_wide_vocabulary(spark):
+    """Insults made up for the test, each in few texts, with over 12,000 telling n-grams."""
+    rng = random.Random(6)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(450)]
+    rows = [(i, insults[i % 450] if i < 1800 else "12345", int(i < 1800)) for i in range(3600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    grams = {x[k: k + n] for x in [*insults, "12345"] for n in toxicity.ORDERS for k in range(len(x) - n + 1)}
+    assert len(model.keys) == len(grams) > 12_000
+    assert model.score(pa.array(insults)).min() > 0.5 > model.score(pa.array(["12345"]))[0]
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class="side-bar ads">Buy!</div><article><h1>Head &amp; line</h1>
       <p>First, long   paragraph<br>of text.<p>Second <b>bo</b>ld one.</p><div id="comments"><p>Reader: nice.</p></div></article><footer>(c)</footer></body></html>"""
