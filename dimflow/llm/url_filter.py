@@ -112,14 +112,15 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
     """Add host, path, rule, score and verdict (``allow`` or ``block``) to every row.
 
     Existing columns of these names are replaced. ``score`` is the models' difference (higher:
-    more like accepted URLs) and NULL where a rule decides. A NULL url, or one without ``://``,
-    has an empty host and path; the models judge its empty text like any other. If the rules
+    more like accepted URLs) and NULL where a rule decides. The models read the whole URL, with
+    its query string. A NULL url, or one without ``://``, has an empty host and path, which no rule
+    fits; the models judge its text (empty for NULL) like any other. If the rules
     accept or reject no URL at all, one model is missing and every URL without a rule is allowed.
     """
     spark = pages.sparkSession
     host, path = url_host(F.col(url)), url_path(F.col(url))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("__rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumn("__text", F.lower(F.concat("host", "path")))
+    judged = judged.withColumn("__text", F.lower(F.coalesce(F.col(url).cast("string"), F.lit(""))))
     texts = judged.groupBy(F.col("__text").alias("text")).agg(F.max("__rule.allow").alias("allow"))
     texts = texts.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(HOLD_OUT)) == 0)
 

@@ -210,6 +210,14 @@ def test_urls(spark):
     assert got["http://new.net/good/page7"]["verdict"] == "allow" and got["http://new.net/x/spam7#top"]["verdict"] == "block"
 
 
+def test_url_models_read_the_whole_url(spark):
+    rules = [url_filter.UrlRule("good.org", "/", True), url_filter.UrlRule("bad.org", "/", False)]
+    urls = [f"http://good.org/p{i}?article=reading{i}" for i in range(40)] + [f"http://bad.org/p{i}?casino=jackpot{i}" for i in range(40)]
+    urls += [start + end for start in ("http://new.net/p", "new.net/p") for end in ("?article=reading7", "?casino=jackpot7")]
+    got = {r["url"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert [got[u] for u in urls[80:]] == ["allow", "block"] * 2
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(WORDS, k=80) + (["blockhead"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
