@@ -83,13 +83,19 @@ class WaveletMatrix:
             return np.empty(0, dtype=np.int64)
         at = np.arange(*self._range(token, self.n))
         for level in reversed(range(self.bits)):
-            bits = self._bits(level)
-            if token >> (self.bits - 1 - level) & 1:
-                at = np.flatnonzero(bits)[at - self.zeros[level]]
-            else:
-                at = np.flatnonzero(~bits)[at]
+            one = bool(token >> (self.bits - 1 - level) & 1)
+            at = self._select(level, one, at - self.zeros[level] if one else at)
         return at
 
+    def _select(self, level: int, one: bool, nth: np.ndarray) -> np.ndarray:
+        """Positions of a plane's ``nth`` ones or zeros, counted from 0; only their words are looked into."""
+        before, planes = self.before[level], self.planes[level]
+        if not one:
+            before, planes = _WORD * np.arange(len(before)) - before, ~planes
+        word = np.searchsorted(before, nth, "right") - 1
+        bits = np.unpackbits(planes[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        return word * _WORD + (np.cumsum(bits, axis=1, dtype=np.uint8) > (nth - before[word])[:, None]).argmax(axis=1)
+
     def _bits(self, level: int) -> np.ndarray:
         return np.unpackbits(self.planes[level].view(np.uint8), count=self.n, bitorder="little").view(bool)
 
@@ -179,3 +185,30 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     shifts = totals.selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS shift")
     docs = files.mapInArrow(unpack, f"part int, key {kind}, local long, n_tokens long, ids binary")
     return docs.join(F.broadcast(shifts), "part").select(F.col("key").alias(key), (F.col("local") + F.col("shift")).alias("start"), "n_tokens", "ids")
+
+
+def find_token(spark: SparkSession, path: str, token: int, key: str = "doc_id") -> DataFrame:
+    """The stored documents that hold ``token``: key, ``n`` (how often) and ``positions`` (from 0, ascending).
+
+    The blocks are asked as they are stored; no ids are unpacked.
+    """
+    files = spark.read.parquet(path).select("n_tokens", "bits", "keys", "lengths", "planes")
+    kind = files.schema["keys"].dataType.elementType.simpleString()
+
+    def find(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                n, bits, keys, lengths, planes = (batch.column(j)[i] for j in range(5))
+                matrix = WaveletMatrix(n.as_py(), bits.as_py(), np.frombuffer(planes.as_buffer(), dtype="<u8").reshape(bits.as_py(), -1))
+                if not matrix.count(token):
+                    continue
+                at, bounds = matrix.locate(token), np.concatenate([[0], np.cumsum(lengths.values.to_numpy())])
+                cuts = np.searchsorted(at, bounds)
+                held = np.flatnonzero(np.diff(cuts))
+                positions = at - np.repeat(bounds[:-1], np.diff(cuts))
+                yield pa.RecordBatch.from_arrays([
+                    keys.values.take(pa.array(held)), pa.array(np.diff(cuts)[held]),
+                    pa.ListArray.from_arrays(pa.array(np.append(cuts[held], len(at)), pa.int32()), pa.array(positions)),
+                ], names=["key", "n", "positions"])
+
+    return files.mapInArrow(find, f"key {kind}, n long, positions array<long>").withColumnRenamed("key", key)

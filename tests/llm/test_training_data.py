@@ -169,6 +169,16 @@ def test_token_files_round_trip(spark, docs, tokenizers_folder, scratch):
     assert [r["start"] for r in got] == np.cumsum([0, *map(len, want)])[:-1].tolist()
 
 
+def test_find_token_in_stored_files(spark, scratch, tokenizers_folder):
+    rows = [(i, t) for i, t in enumerate(_texts(n=20)[:20])]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/tokens", tokenizer_text("byte_bpe_50k.json"), block_tokens=500)
+    ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4") for r in token_files.read_token_files(spark, scratch + "/tokens").collect()}
+    for token in (0, int(ids[1][0]), 65535, 1 << 20):
+        want = {i: np.flatnonzero(x == token).tolist() for i, x in ids.items() if token in x}
+        got = token_files.find_token(spark, scratch + "/tokens", token).collect()
+        assert {r["doc_id"]: r["positions"] for r in got} == want and all(r["n"] == len(r["positions"]) for r in got)
+
+
 def test_wavelet_matrix_queries():
     ids = np.random.default_rng(0).integers(0, 37, 1000).astype(np.uint32)
     matrix = token_files.WaveletMatrix.build(ids, 6)
