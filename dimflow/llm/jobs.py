@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import decontaminate, html_text, neighbours, packing, sharding, similar, substrings, token_files, toxicity, url_filter
+from dimflow.llm import decontaminate, divergence, html_text, neighbours, packing, sharding, simhash, similar, substrings, token_files, toxicity, url_filter, whitening
 from dimflow.llm.tokens import tokenizer_text
 from dimflow.session import load_table, new_work_dir
 
@@ -94,3 +94,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return similar.similar_groups(load_table(spark, data_dir, "documents"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language, and by which terms."""
+    return divergence.source_divergence(load_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of near-duplicates it belongs to."""
+    return simhash.simhash_groups(load_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal directions, scaled to unit variance."""
+    return whitening.whiten(load_table(spark, data_dir, "embeddings"))

@@ -8,7 +8,7 @@ sequences always have equal hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +20,17 @@ _WINDOW_BASE = 0xD1342543DE82EF95
 _MASK = (1 << 64) - 1
 
 
-def _table(excluded: Iterator[int]) -> np.ndarray:
+def word_table(excluded: Iterable[int]) -> np.ndarray:
+    """Which byte values belong to words: all but ``excluded``."""
     table = np.ones(256, dtype=bool)
     table[list(excluded)] = False
     return table
 
 
 #: Everything but ASCII white space.
-NON_SPACE = _table([0x20, *range(0x09, 0x0E)])
+NON_SPACE = word_table([0x20, *range(0x09, 0x0E)])
 #: ASCII letters and digits, and every non-ASCII character (capitals only count after lower-casing).
-ALPHANUMERIC = _table([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+ALPHANUMERIC = word_table([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -85,10 +86,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, lower: bool = False):
-    """Words of a run of texts: (start byte, end byte, hash) per word, and word bounds per text."""
-    if lower:
-        data = _LOWER[data]
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
+def word_edges(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of each word in a run of texts, and the byte after its last one."""
     inside = table[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -96,7 +100,14 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, lower:
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     begins[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, lower: bool = False):
+    """Words of a run of texts: (start byte, end byte, hash) per word, and word bounds per text."""
+    if lower:
+        data = lower_ascii(data)
+    start, end = word_edges(data, offsets, table)
     up, down = _BYTE_POWERS.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
