@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def composite_key(*parts: Column | str, sep: str = "-") -> Column:
     """Business key from parts cast to text, joined by ``sep`` and skipping NULL parts.
 

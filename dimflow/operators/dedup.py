@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.functions.columns import named
+
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """A 64-bit hash of the given (default: all) columns, used as a last, stable tiebreak."""
     cols = list(columns) if columns is not None else df.columns
-    return F.xxhash64(*[F.col(c) for c in cols])
+    return F.xxhash64(*[named(c) for c in cols])
 
 
 def latest_per_key(
@@ -29,6 +31,6 @@ def latest_per_key(
     network.
     """
     ordering = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order_by]
-    window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*ordering, *tiebreak)
+    window = Window.partitionBy(*[named(k) for k in keys]).orderBy(*ordering, *tiebreak)
     rn = "__latest_rn"
     return df.withColumn(rn, F.row_number().over(window)).where(F.col(rn) == 1).drop(rn)

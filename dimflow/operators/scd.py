@@ -24,10 +24,12 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimflow.operators.dedup import row_fingerprint
+
 UTC = dt.timezone.utc
 
 
@@ -135,10 +137,15 @@ def _match(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool) ->
     return dim.join(s, cond, "left")
 
 
+def version_changed(left: Column, right: Column) -> Column:
+    """True when two versions differ, NULL equal to NULL and unequal to any value."""
+    return ~left.eqNullSafe(right)
+
+
 def _flags(spec: ScdSpec) -> tuple[Column, Column]:
     matched = F.col(f"_s_{spec.key}").isNotNull()
-    same = F.col(spec.tracked).eqNullSafe(F.col(f"_s_{spec.tracked}"))
-    return matched & ~same, matched & same
+    changed = version_changed(F.col(spec.tracked), F.col(f"_s_{spec.tracked}"))
+    return matched & changed, matched & ~changed
 
 
 def close_changed(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool = False) -> DataFrame:
@@ -312,11 +319,6 @@ def apply_load(
     return MergeResult("merged", merged, profile, broadcast=use_broadcast)
 
 
-def version_changed(left: Column, right: Column) -> Column:
-    """True when two versions differ, NULL equal to NULL and unequal to any value."""
-    return ~left.eqNullSafe(right)
-
-
 def scd_merge(
     dim: DataFrame,
     stage: DataFrame,
@@ -326,3 +328,26 @@ def scd_merge(
     """The dimension after merging one load (rejected or empty loads leave it unchanged);
     see :func:`apply_load`."""
     return apply_load(dim, stage, spec, broadcast_limit_bytes).dimension
+
+
+# ---------------------------------------------------------------------------------------
+# Repair
+
+
+def reopen_latest(dim: DataFrame, spec: ScdSpec) -> tuple[DataFrame, DataFrame]:
+    """Give every key without a current row one again: (the reopened rows, the whole repaired dimension).
+
+    Replaying a version that is closed already leaves its key without a current row. Of such a key,
+    the row with the latest version is reopened (NULL versions lowest; among ties one whole row,
+    always the same); no other row changes. NULL keys stay as they are. Keys are tested in one
+    partially aggregated pass over two columns, and only rows of the keys at fault are then ranked.
+    """
+    live = F.coalesce(F.col(spec.is_current), F.lit(False))
+    lost = dim.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.bool_or(live).alias("live")).where(~F.col("live")).select(F.col(spec.key).alias("_lost"))
+    at_fault = dim.join(lost, dim[spec.key] == F.col("_lost"), "left_semi")
+    order = Window.partitionBy(spec.key).orderBy(F.col(spec.tracked).desc_nulls_last(), row_fingerprint(dim, spec.dimension_columns).desc())
+    ranked = at_fault.withColumn("_first", F.row_number().over(order) == 1)
+    changes = {spec.valid_to: ts_literal(spec.open_end), spec.is_current: F.lit(True)}
+    repaired = ranked.select(*[F.when(F.col("_first"), changes[c]).otherwise(F.col(c)).alias(c) if c in changes else F.col(c) for c in spec.dimension_columns], "_first")
+    untouched = dim.join(lost, dim[spec.key] == F.col("_lost"), "left_anti").select(*spec.dimension_columns)
+    return repaired.where("_first").drop("_first"), untouched.unionByName(repaired.drop("_first"))

@@ -19,10 +19,11 @@ from dimflow.operators.scd import (
     profile_load,
     overwrite_unchanged,
     profile_loads,
+    reopen_latest,
     ts_literal,
     unseen_versions,
 )
-from dimflow.plans.vehicle import conform_vehicles, vehicle_landing
+from dimflow.plans.vehicle import conform_vehicles, raw_vehicle_key, vehicle_landing
 from dimflow.schema import (
     INGEST_PARTS,
     VEHICLE_ATTRIBUTES,
@@ -33,8 +34,9 @@ from dimflow.schema import (
     VEHICLE_TRACKED,
     vehicle_dimension_schema,
 )
-from dimflow.session import load_table, new_work_dir
+from dimflow.session import load_table, new_work_dir, run_name
 from dimflow.sources.history_store import HistoryStore
+from dimflow.sources.snapshots import publish_snapshot
 
 UTC = dt.timezone.utc
 
@@ -284,6 +286,37 @@ def rejected_loads(loads: DataFrame) -> DataFrame:
     return prof.where(F.col("repeated_keys") > 0).select(LOAD_COL, F.lit(True).alias("rejected"))
 
 
+def vehicle_unmerged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions (key, modification time; NULLs equal) that landing delivered but the dimension never received.
+
+    The dimension received its own versions and those of every accepted load; a load that repeats
+    a non-NULL key is rejected whole. Landing is reduced to distinct versions before it meets them.
+    """
+    landing = vehicle_landing(spark, data_dir).select(
+        raw_vehicle_key().alias(VEHICLE_KEY), F.col("lastModifiedDate").alias(VEHICLE_TRACKED), "ingest_timestamp")
+    landed = landing.groupBy(VEHICLE_KEY, VEHICLE_TRACKED).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("ingest_timestamp").alias("first_landed"), F.max("ingest_timestamp").alias("last_landed"))
+    loads = staged_loads(spark, data_dir)
+    accepted = loads.join(rejected_loads(loads), LOAD_COL, "left_anti")
+    version = F.col(VEHICLE_KEY).alias("_key"), F.col(VEHICLE_TRACKED).alias("_version")
+    received = vehicle_dimension(spark, data_dir).select(*version).union(accepted.select(*version)).distinct()
+    return landed.join(received, landed[VEHICLE_KEY].eqNullSafe(F.col("_key")) & landed[VEHICLE_TRACKED].eqNullSafe(F.col("_version")), "left_anti")
+
+
+def vehicle_dimension_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair vehicles without a current row and publish the whole dimension as a new snapshot; returns the reopened rows."""
+    work = new_work_dir(spark, "vehicle_reopen")
+    return repair_dimension(vehicle_dimension(spark, data_dir), work, run_name(work, "dim_vehicles_repaired"))
+
+
+def repair_dimension(dim: DataFrame, root: str, view: str) -> DataFrame:
+    """Reopen the latest version of every vehicle without a current row, store the dimension as a new
+    snapshot under ``root`` and point ``view`` to it. Returns the reopened rows; a second repair returns none."""
+    reopened, repaired = reopen_latest(dim, VEHICLE_SPEC)
+    publish_snapshot(repaired, root, view)
+    return reopened
+
+
 def vehicle_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles current in the dimension that no staged load mentions."""
     dim = vehicle_dimension(spark, data_dir)

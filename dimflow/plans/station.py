@@ -26,7 +26,7 @@ from dimflow.schema import (
     station_landing_schema,
     station_staging_schema,
 )
-from dimflow.session import load_table, new_work_dir
+from dimflow.session import load_table, new_work_dir, run_name
 from dimflow.operators.conform import blank_to_null
 from dimflow.sources.inbound import data_lines, header_fields, parse_records
 from dimflow.sources.landing import register_dataset, write_partitioned
@@ -323,6 +323,34 @@ def station_distinct_pairs_approx(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
+def station_current_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the SAP numbers of its latest delivery and those they replaced.
+
+    Taken from the landed rows, which hold each pair once with the latest ingest date that
+    delivered it. The numbers of the greatest date are in force; all others have been replaced.
+    """
+    return current_mapping(station_inbound_to_landing(spark, data_dir))
+
+
+def current_mapping(landing: DataFrame) -> DataFrame:
+    """The mapping in force and the replaced numbers of every station in a landing table.
+
+    Only complete pairs count. Each station's distinct (date, number) pairs are gathered once, and its
+    two lists are cut from them, so that no number can be in both.
+    """
+    k1, k2 = STATION_KEY
+    date = F.struct(*INGEST_PARTS)
+    latest = landing.where(F.col(k1).isNotNull() & F.col(k2).isNotNull()).groupBy(k1, k2).agg(F.max(date).alias("date"))
+    per_station = latest.groupBy(k1).agg(F.max("date").alias("last"), F.collect_list(F.struct("date", k2)).alias("pairs"))
+    numbers = lambda in_force: F.array_sort(F.transform(F.filter("pairs", lambda p: p["date"].eqNullSafe(F.col("last")) == in_force), lambda p: p[k2]))
+    return per_station.select(k1, numbers(True).alias("sap_numbers"), numbers(False).alias("replaced_numbers"), "last.*")
+
+
+def repeated_pairs(staging: DataFrame) -> DataFrame:
+    """Station pairs (NULLs equal) that a staging table holds more than once, with their ``copies``."""
+    return staging.groupBy(*STATION_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
 def station_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station, the files (in arrival order: modified_at, then path) whose set of
     SAP numbers for it differs from the previous file's set. A station's first file is not
@@ -350,7 +378,8 @@ def station_inbound_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_landing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all inbound files, register the landing folder as a catalog table and scan it."""
-    target = new_work_dir(spark, "station_landing") + "/station_mapping"
+    work = new_work_dir(spark, "station_landing")
+    target = f"{work}/{run_name(work, 'station_mapping')}"
     inbound_to_landing(_files(spark, data_dir), target)
     table = register_station_landing(spark, target)
     return spark.table(table).select(*STATION_LANDING_COLUMNS)
@@ -359,10 +388,10 @@ def station_landing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_landing_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all inbound files, then reload a station staging table from the landing table."""
     work = new_work_dir(spark, "station_staging")
-    target = work + "/station_mapping"
+    target = f"{work}/{run_name(work, 'station_mapping')}"
     inbound_to_landing(_files(spark, data_dir), target)
     landing = register_station_landing(spark, target)
-    staging = "stg_station_mapping_" + os.path.basename(work).rsplit("-", 1)[-1]
+    staging = run_name(work, "stg_station_mapping")
     ensure_table(spark, staging, station_staging_schema(), location=work + "/staging")
     landing_to_staging(spark, landing, staging)
     return spark.table(staging)
@@ -371,7 +400,7 @@ def station_landing_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all inbound files twice (a later run second), then compact the landing folder."""
     work = new_work_dir(spark, "station_compaction")
-    target = work + "/station_mapping"
+    target = f"{work}/{run_name(work, 'station_mapping')}"
     files = _files(spark, data_dir)
     first = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     inbound_to_landing(files, target, ingest_time=first)

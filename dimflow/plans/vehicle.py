@@ -20,6 +20,7 @@ from dimflow.schema import (
     INGEST_PARTS,
     VEHICLE_KEY,
     VEHICLE_KEY_PARTS,
+    VEHICLE_LATER_COLUMNS,
     VEHICLE_SOURCE_TYPES,
     VEHICLE_STAGING_COLUMNS,
     VEHICLE_STAGING_MAP,
@@ -182,6 +183,40 @@ def vehicle_key_whitespace_variants(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def vehicle_landing_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows, schema vintage and conflicting column types of every landing partition.
+
+    Works on the listing of landing files with the columns that their footers declare, so that
+    conflicts show before registering or reading the folder fails on them.
+    """
+    return partition_audit(load_table(spark, data_dir, "vehicle_landing_files"))
+
+
+def partition_audit(files: DataFrame) -> DataFrame:
+    """Audit landing files given as rows (columns, row_count and the ingest date parts).
+
+    ``vintage`` is 'newer' if every file has some of the columns added later, 'older' if none
+    has, else 'mixed'; ``conflicts`` names the columns that a file declares with another type than expected.
+    Names match without regard to letter case or order. Only distinct column names are gathered per partition.
+    """
+    expected = {c: t for c, t in VEHICLE_SOURCE_TYPES.items() if c not in INGEST_PARTS}
+    names = F.create_map(*[F.lit(x) for c in expected for x in (c.lower(), c)])
+    types = F.create_map(*[F.lit(x) for c, t in expected.items() for x in (c.lower(), t)])
+    later = F.array(*[F.lit(c.lower()) for c in VEHICLE_LATER_COLUMNS])
+    declared = F.filter("columns", lambda c: c["name"].isNotNull() & c["type"].isNotNull())
+    per_file = files.select(
+        *INGEST_PARTS, "row_count",
+        F.arrays_overlap(F.transform(declared, lambda c: F.lower(c["name"])), later).alias("newer"),
+        F.transform(F.filter(declared, lambda c: types[F.lower(c["name"])] != c["type"]), lambda c: names[F.lower(c["name"])]).alias("conflicts"),
+    )
+    return per_file.groupBy(*INGEST_PARTS).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("row_count").alias("rows"),
+        F.when(F.bool_and("newer"), "newer").when(F.bool_or("newer"), "mixed").otherwise("older").alias("vintage"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("conflicts")))).alias("conflicts"),
+    )
+
+
 def vehicle_hot_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` vehicle keys by landing rows, with their share of all rows.
 

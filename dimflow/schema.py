@@ -101,10 +101,6 @@ VEHICLE_ATTRIBUTES = tuple(
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current")
 VEHICLE_DIMENSION_COLUMNS = VEHICLE_STAGING_COLUMNS + HISTORY_COLUMNS
 
-# History floor and open end of the vehicle dimension.
-HISTORY_FLOOR = "2026-03-01 00:00:00"
-OPEN_END = "9999-12-31 00:00:00"
-
 
 def _spark_type(name: str) -> T.DataType:
     return {

@@ -29,26 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable directory and return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/dimflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def run_name(folder: str, name: str) -> str:
+    """``name`` with the unique ending of a work folder, for tables that belong to one job run."""
+    return f"{name}_{folder.rstrip('/').rsplit('-', 1)[-1]}"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,8 +5,9 @@ record per line). Files are read whole, one row per file, so every file keeps it
 and records are bound to columns by header name, never by position: files whose headers list
 the columns in another order, or lack some, are read correctly side by side.
 
-A file is parsed inside a single task, so one file must fit in a task's memory; the files of a
-drop are extracts of a few megabytes at most, and a drop of many files spreads over all tasks.
+A file is parsed inside a single task then, so it must fit in a task's memory; a drop of many files
+spreads over all tasks. Files of any size are read by :func:`read_large_files` instead, which lets
+many tasks share a file.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dimflow.functions.columns import named
 from dimflow.functions.delimited import parse_fields
 
 FILE_COLUMNS = ("path", "modified_at", "content")
@@ -62,6 +65,48 @@ def file_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def header_columns(files: DataFrame, first: Sequence[str] = (), sep: str = ";", quote: str = '"') -> list[str]:
+    """Every column that some file's header names: those of ``first``, then the others by name.
+
+    Only distinct names reach the driver. Empty names are left out. Names that differ in letter case only would be one column
+    to Spark, so they raise an error.
+    """
+    named = files.select(F.explode(header_fields(F.col("content"), sep, quote)).alias("name")).where("name <> ''").distinct()
+    return _ordered([r["name"] for r in named.collect()], first)
+
+
+def _ordered(names: Sequence[str], first: Sequence[str]) -> list[str]:
+    columns = [*first, *sorted(set(names) - set(first))]
+    if len({c.lower() for c in columns}) < len(columns):
+        raise ValueError(f"columns that differ in letter case only: {', '.join(columns)}")
+    return columns
+
+
+def read_large_files(spark: SparkSession, path: str, first: Sequence[str] = (), sep: str = ";", quote: str = '"') -> DataFrame:
+    """Every record of the delimited files under ``path`` (recursively), read in parallel also within a file.
+
+    Returns ``path`` and a text column for each name in ``first`` and in any header. Files are grouped by their header line, and
+    Spark's CSV reader takes each group with that header as its schema; so values are bound by name, never by position. Finding
+    a header reads the start of one file, in a small job each: use it for files that are large, not many. A column that
+    a file lacks is NULL; so is an empty field. No record may span lines. Files without a header give no rows.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0").select("path")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for (file,) in listed.collect():
+        header = spark.read.text(file).select(header_fields(F.col("value"), sep, quote)).first()
+        if header and header[0]:
+            layouts.setdefault(tuple(header[0]), []).append(file)
+    columns = _ordered([c for header in layouts for c in header if c], first)
+    found = spark.createDataFrame([], ", ".join(f"`{c.replace('`', '``')}` string" for c in ["path", *columns]))
+    for header, files in layouts.items():
+        # Unnamed and repeated columns are read under a name of their own, and left out.
+        schema = T.StructType([T.StructField(c if c and c not in header[:i] else f"_unnamed_{i}", T.StringType()) for i, c in enumerate(header)])
+        rows = spark.read.schema(schema).options(header=True, sep=sep, quote=quote, escape=quote, enforceSchema=True, mode="PERMISSIVE").csv(files)
+        rows = rows.select(F.col("_metadata.file_path").alias("path"), *[named(f.name) for f in schema.fields if not f.name.startswith("_unnamed_")])
+        found = found.unionByName(rows, allowMissingColumns=True)
+    return found
+
+
 def _lines(content):
     body = F.regexp_replace(content, "^﻿", "")
     return F.split(body, "\r?\n")

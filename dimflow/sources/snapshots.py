@@ -44,3 +44,8 @@ def snapshot_batches(spark: SparkSession, root: str) -> list[int]:
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/_SUCCESS")
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
     return sorted(int(x.getPath().getParent().getName().split("=", 1)[1]) for x in found or [])
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimflow.plans.station import landing_rows, latest_station_rows
+from dimflow.plans.station import landing_rows, landing_to_staging, latest_station_rows
 from dimflow.schema import INGEST_PARTS, STATION_LANDING_COLUMNS, STATION_STAGING_COLUMNS, station_landing_schema
 from dimflow.sources.landing import register_dataset
+from dimflow.sources.snapshots import folder_exists
 from dimflow.sources.staging import truncate_and_load
 from dimflow.streaming.sources import inbound_file_stream, parquet_stream, run_available
 
@@ -82,3 +83,16 @@ def stage_new_landing_rows(spark: SparkSession, landing: str, staging_table: str
             truncate_and_load(rows, staging_table)
 
     run_available(stream.writeStream.foreachBatch(load), checkpoint)
+
+
+def land_and_restage(spark: SparkSession, files: DataFrame, landing: str, table: str, staging_table: str, checkpoint: str) -> None:
+    """One incremental run over a stream of file rows: land the new files, refresh the catalog table over
+    ``landing``, then reload staging with every row of that table, those of earlier runs included.
+
+    Landing takes each file once. The other two steps follow from what landing holds, so a run that
+    stopped between the steps is made good by the next one, also if that one has no new files.
+    Without any landed row, staging stays as it was.
+    """
+    land_file_stream(files, landing, checkpoint)
+    if folder_exists(spark, landing):
+        landing_to_staging(spark, register_incremental_landing(spark, landing, table), staging_table)

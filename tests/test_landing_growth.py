@@ -3,12 +3,17 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions.delimited import parse_fields
-from dimflow.plans import station, vehicle
-from dimflow.schema import STATION_KEY, vehicle_source_schema
+from dimflow.plans import inbound, station, vehicle
+from dimflow.schema import STATION_KEY, station_staging_schema, vehicle_source_schema
+from dimflow.sources.inbound import read_large_files
+from dimflow.sources.landing import column_fill, register_dataset
+from dimflow.sources.staging import ensure_table
 from dimflow.streaming import station as station_stream
+from dimflow.streaming.sources import inbound_file_stream
 
 
 def _files(spark, *rows):
@@ -19,7 +24,7 @@ def test_columns_of_later_files_reach_staging(spark, scratch):
     full = spark.createDataFrame([], vehicle_source_schema())
     row = {f.name: F.lit(None).cast(f.dataType) for f in full.schema.fields}
     row |= {"companyId": F.lit("C"), "ingest_timestamp": F.current_timestamp(), "ingest_year": F.lit(2026), "ingest_month": F.lit(2)}
-    path = scratch + "/vehicles"
+    path = f"{scratch}/grown_vehicles"
     parts = ["ingest_year", "ingest_month", "ingest_day"]
     one = spark.range(1).select(*[c.alias(n) for n, c in row.items()])
     one.withColumns({"code": F.lit("old"), "ingest_day": F.lit(1)}).drop("powerSupply").write.partitionBy(*parts).parquet(path)
@@ -50,9 +55,6 @@ def test_files_with_old_times_are_landed(spark, scratch):
     table = station_stream.register_incremental_landing(spark, landing, "incremental_" + os.path.basename(scratch).replace("-", "_"))
     assert spark.table(table).count() == 2
     staged = "staged_" + os.path.basename(scratch).replace("-", "_")
-    from dimflow.schema import station_staging_schema
-    from dimflow.sources.staging import ensure_table
-
     ensure_table(spark, staged, station_staging_schema(), location=scratch + "/staged")
     assert station.landing_to_staging(spark, table, staged).loaded
     assert {tuple(r)[:2] for r in spark.table(staged).collect()} == {("new", "1"), ("archived", "1")}
@@ -72,3 +74,100 @@ def test_month_with_incomplete_pairs_only_reports_zero(spark, scratch):
     at = dt.datetime(2026, 3, 1)
     _files(spark, ("year=2026/month=3/day=5/a.csv", at, ";".join(STATION_KEY) + "\nT1;")).write.parquet(scratch + "/station_files.parquet")
     assert [r["approx_pairs"] for r in station.station_distinct_pairs_approx(spark, scratch).collect()] == [0.0]
+
+
+def test_registering_never_replaces_another_table(spark, scratch):
+    name = "kept_" + os.path.basename(scratch).replace("-", "_")
+    one = spark.createDataFrame([(1, "a")], "n int, part string")
+    one.write.partitionBy("part").parquet(f"{scratch}/{name}")
+    one.write.saveAsTable(name)
+    with pytest.raises(ValueError):
+        register_dataset(spark, f"{scratch}/{name}", name, {"part": "string"})
+    assert spark.table(name).count() == 1
+    spark.sql(f"DROP TABLE {name}")
+    register_dataset(spark, f"{scratch}/{name}", name, {"part": "string"})
+    one.write.partitionBy("part").parquet(f"{scratch}/other")
+    with pytest.raises(ValueError):
+        register_dataset(spark, f"{scratch}/other", name, {"part": "string"})
+    spark.createDataFrame([("x", "b")], "n string, part string").write.partitionBy("part").parquet(f"{scratch}/{name}/more")
+    with pytest.raises(ValueError):
+        register_dataset(spark, f"{scratch}/{name}", name, {"part": "string"}, schema=spark.read.parquet(f"{scratch}/{name}/more").schema)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
+
+
+def test_column_fill(spark):
+    df = spark.createDataFrame([(1, None, ""), (2, None, None)], "`a.b` int, c string, d string")
+    assert {tuple(r) for r in column_fill(df).collect()} == {("a.b", "int", 2, 2), ("c", "string", 2, 0), ("d", "string", 2, 1)}
+
+
+def _drop(day, content):
+    return f"in/year=2026/month=3/day={day}/a.csv", dt.datetime(2026, 3, day), content
+
+
+def test_columns_that_nobody_declared_are_landed(spark, scratch):
+    # Made-up drops: a later file has new columns in another order, and one has none of them.
+    first = _files(spark, _drop(1, "id;name\n1;one\n2;two\n"), _drop(2, 'size;id\n"7;5";2\n;3'))
+    target, table, at = f"{scratch}/landing", "undeclared_" + os.path.basename(scratch).replace("-", "_"), dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    assert inbound.land_files(first, ["id"], target, at)
+    rows = lambda: {r["id"]: (r["name"], r["size"], r["ingest_day"]) for r in inbound.read_landed(spark, target, table).collect()}
+    assert rows() == {"1": ("one", None, "01"), "2": (None, "7;5", "02"), "3": (None, None, "02")}
+    assert inbound.land_files(_files(spark, _drop(3, "id;Colour.x\n4;red")), ["id"], target, at)
+    landed = inbound.read_landed(spark, target, table)
+    assert rows()["1"] == ("one", None, "01") and landed.where("`Colour.x` = 'red'").count() == 1 and landed.count() == 4
+    assert not inbound.land_files(_files(spark, _drop(4, "id;name\n")), ["id"], target, at)
+    for header in ("id;ID", "id;ingest_day"):
+        with pytest.raises(ValueError):
+            inbound.land_files(_files(spark, _drop(5, f"{header}\n1;2")), ["id"], target, at)
+
+
+def test_large_files_are_read_by_many_tasks_and_bound_by_name(spark, scratch):
+    # Made-up extracts: the same columns in another order, an extra one, quotes, a byte-order mark and an empty file.
+    line = lambda i, n: f'{i};"n;{n}"\n'
+    texts = {
+        "year=2026/month=3/day=1/a.csv": "id;name\n" + "".join(line(i, "old") for i in range(20_000)),
+        "year=2026/month=3/day=2/b.csv": "﻿name;id;;more\r\n" + "".join(f"new {i};{i};x;\r\n" for i in range(0, 20_000, 2)),
+        "undated/c.csv": "id;name\n1;undated\n99999;undated\nid;name\n",
+        "undated/empty.csv": "",
+    }
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{path}"), exist_ok=True)
+        with open(f"{scratch}/in/{path}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        records = read_large_files(spark, f"{scratch}/in", first=["id"])
+        tasks = records.where(F.col("path").endswith("a.csv")).select(F.spark_partition_id()).distinct().count()
+        assert tasks > 3 and records.columns == ["path", "id", "more", "name"]
+        assert inbound.land_large_files(spark, f"{scratch}/in", ["id"], f"{scratch}/landing")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    landed = inbound.read_landed(spark, f"{scratch}/landing", "large_" + os.path.basename(scratch).replace("-", "_"))
+    got = {r["id"]: (r["name"], r["ingest_year"], r["ingest_day"]) for r in landed.collect()}
+    want = {str(i): (f"new {i}", "2026", "02") if i % 2 == 0 else ("n;old", "2026", "01") for i in range(20_000)}
+    assert got == want | {"99999": ("undated", None, "00"), "id": ("name", None, "00")}
+
+
+def test_staging_holds_every_landed_row_after_each_run(spark, scratch):
+    inbound_folder, landing, checkpoint = (f"{scratch}/{x}" for x in ("inbound", "landing", "checkpoint"))
+    table, staging = (f"{x}_{os.path.basename(scratch).replace('-', '_')}" for x in ("runs", "staged_runs"))
+    ensure_table(spark, staging, station_staging_schema(), location=f"{scratch}/staging")
+    os.makedirs(inbound_folder)
+
+    def run(name=None, text=""):
+        if name:
+            with open(f"{inbound_folder}/{name}.csv", "w") as fh:
+                fh.write(";".join(STATION_KEY) + "\n" + text)
+        station_stream.land_and_restage(spark, inbound_file_stream(spark, inbound_folder), landing, table, staging, checkpoint)
+        landed = station_stream.read_incremental_landing(spark, landing).count()
+        assert landed == spark.table(table).count() == spark.table(staging).count()
+        return landed
+
+    assert run("first", "a;1\na;1\nb;2\n") == 2
+    assert run("second", "a;1\n;3\n") == 4
+    assert {tuple(r) for r in station.repeated_pairs(spark.table(staging)).collect()} == {("a", "1", 2)}
+    # A run that lands but stops before staging is made good by the next one, though it has no new files.
+    with open(f"{inbound_folder}/third.csv", "w") as fh:
+        fh.write(";".join(STATION_KEY) + "\nc;1\n")
+    station_stream.land_new_files(spark, inbound_folder, landing, checkpoint)
+    assert spark.table(staging).count() == 4 and run() == 5 and run("empty") == 5

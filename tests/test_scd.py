@@ -12,6 +12,7 @@ from dimflow.operators.scd import (
     merge_dimension,
     overwrite_unchanged,
     profile_load,
+    reopen_latest,
     unseen_versions,
 )
 from compare import explain_text
@@ -175,3 +176,23 @@ def test_broadcast_plan_never_shuffles_the_dimension(spark):
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_reopen_latest_gives_every_key_a_current_row(spark):
+    row = lambda key, modified, current, attr="a", to=d(6, 1): (key, attr, d(3, 10), modified, d(6, 1), d(4, 1), to, current)
+    rows = [
+        row("lost", d(4, 1), False), row("lost", d(5, 1), False, "last"), row("lost", None, False),
+        row("fine", d(4, 1), False), row("fine", d(3, 1), True, to=OPEN),
+        row("unmodified", None, False), row("unmodified", None, False), row("unflagged", d(4, 1), None, to=None),
+        row(None, d(4, 1), False), row("LOST", d(4, 1), True, to=OPEN),
+    ]
+    dim = spark.createDataFrame(rows, DIM_SCHEMA)
+    reopened, repaired = reopen_latest(dim, SPEC)
+    assert _sort([(r.k, r.modified, r.attr, r.valid_from, r.valid_to, r.is_current) for r in reopened.collect()]) == _sort([
+        ("lost", d(5, 1), "last", d(4, 1), OPEN, True), ("unmodified", None, "a", d(4, 1), OPEN, True), ("unflagged", d(4, 1), "a", d(4, 1), OPEN, True)])
+    changed = {("lost", d(5, 1)), ("unflagged", d(4, 1))}
+    want = [(*r[:6], OPEN, True) if (r[0], r[3]) in changed else r for r in rows]
+    want[5] = (*rows[5][:6], OPEN, True)  # one of two equal rows
+    assert _sort([tuple(r) for r in repaired.collect()]) == _sort(want)
+    again, same = reopen_latest(repaired, SPEC)
+    assert again.count() == 0 and _sort([tuple(r) for r in same.collect()]) == _sort(want)
