@@ -9,6 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow.operators.scd import (
     DEFAULT_BROADCAST_BYTES,
@@ -19,14 +20,21 @@ from dimflow.operators.scd import (
     seen_versions,
     ts_literal,
 )
+from dimflow.session import new_work_dir
 
 log = logging.getLogger(__name__)
 
 
-def checkpoint_store(df: DataFrame) -> DataFrame:
-    """Store a dimension between loads with a reliable checkpoint (cuts the lineage, so the
-    plan does not grow with every load and a lost executor does not replay earlier loads)."""
-    return df.checkpoint(eager=True)
+def store_apart(df: DataFrame, column: str) -> DataFrame:
+    """Store rows in a new shared folder, apart by the integer ``column``, and read them back.
+
+    A filter on that column then opens only its own files. Storing also cuts the lineage: the plan
+    does not grow with every load, and a lost executor does not replay earlier loads.
+    """
+    folder = new_work_dir(df.sparkSession, "replay")
+    df.write.partitionBy(column).parquet(folder)
+    kinds = T.StructType([f for f in df.schema.fields if f.name != column] + [df.schema[column]])
+    return df.sparkSession.read.schema(kinds).parquet(folder)
 
 
 @dataclass
@@ -43,7 +51,6 @@ def replay_loads(
     loads: DataFrame,
     spec: ScdSpec,
     load_col: str = "load_seq",
-    store: Callable[[DataFrame], DataFrame] = checkpoint_store,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
     on_load: Callable[[object, DataFrame], None] | None = None,
     summarize: bool = False,
@@ -56,7 +63,7 @@ def replay_loads(
     (closes and overwrites match ``is_current`` rows; inserts are current), so closed history
     is immutable: each load rewrites only the current slice, and the rows it closes are kept
     as an appended piece. The work per load therefore follows the number of current rows,
-    not the length of the history. Each piece is stored with ``store``;
+    not the length of the history. Loads are stored apart from each other, and current rows apart from closed ones;
     ``on_load(load, dimension)`` receives the whole dimension after a load. With
     ``summarize``, ``summary`` lists per load (load, status, rows, closed, overwritten,
     inserted).
@@ -67,9 +74,7 @@ def replay_loads(
     }
     rejected = sorted(seq for seq, p in profiles.items() if p.rejected)
     total_bytes = sum(p.bytes for p in profiles.values())
-    flagged = store(
-        first_sightings(dim, loads, spec, load_col, rejected, broadcast=total_bytes <= broadcast_limit_bytes)
-    )
+    flagged = store_apart(first_sightings(dim, loads, spec, load_col, rejected, broadcast=total_bytes <= broadcast_limit_bytes), load_col)
     result = ReplayResult(dim)
     # Rows whose flag is NULL can never be matched, so they stay with the immutable part.
     live = F.coalesce(F.col(spec.is_current), F.lit(False))
@@ -95,15 +100,15 @@ def replay_loads(
                 result.summary.append((seq, step.status, profiles[seq].rows, 0, 0, 0))
             log.warning("load %s %s", seq, step.status)
             continue
-        piece = store(step.dimension)
+        piece = store_apart(step.dimension.withColumn("_live", live.cast("int")), "_live")
         if summarize:
             counts = {r[0]: r[1] for r in piece.groupBy("change").count().collect() if r[0] is not None}
             result.summary.append(
                 (seq, "merged", profiles[seq].rows, counts.get("closed", 0), counts.get("overwritten", 0), counts.get("inserted", 0))
             )
             piece = piece.drop("change")
-        current = piece.where(live)
-        closed_pieces.append(piece.where(~live))
+        current = piece.where("_live = 1").drop("_live")
+        closed_pieces.append(piece.where("_live = 0").drop("_live"))
         result.merged.append(seq)
         if on_load is not None:
             on_load(seq, whole())

@@ -120,3 +120,22 @@ def test_history_store_versions_equal_replay(spark):
     assert _sort([tuple(r) for r in spark.table(view).collect()]) == want
     # An earlier version stays readable.
     assert store.read(0).count() >= dim.count()
+
+
+def test_a_small_load_rewrites_only_the_buckets_it_touches(spark):
+    from dimflow.sources.history_store import HistoryStore
+    from test_scd import DIM_SCHEMA, OPEN, SPEC, d, stage_df
+
+    rows = [(f"k{i}", "a", d(3, 10), d(4, 1), d(6, 1), d(4, 1), OPEN, True) for i in range(200)]
+    root = _tmp()
+    store = HistoryStore(spark, root, SPEC, spark.createDataFrame([], DIM_SCHEMA).schema, buckets=8)
+    load = lambda key, day: stage_df(spark, [(d(5, day), "b")], key=key).withColumn("seq", F.lit(1))
+    store.write_version(0, load("k1", 1), "seq", initial=spark.createDataFrame(rows, DIM_SCHEMA))
+    store.write_version(1, load("k2", 2), "seq")
+    store.write_version(1, load("k2", 2), "seq")  # retried
+    rejected = load("k3", 3).unionByName(load("k3", 4))
+    assert store.write_version(2, rejected, "seq") == [1]
+    for version, more in ((0, 1), (1, 2), (2, 2)):
+        assert store.read(version).count() == 200 + more and store.read(version).where("is_current").count() == 200
+    buckets = lambda version: sorted(os.listdir(f"{root}/rows/batch={version}/live=1")) if os.path.isdir(f"{root}/rows/batch={version}") else []
+    assert [len([b for b in buckets(v) if b.startswith("bucket=")]) for v in (-1, 0, 1, 2)] == [8, 1, 1, 0]
