@@ -1,9 +1,10 @@
 """Token ids of many texts with a public tokenizer file.
 
 Both supported BPE kinds split a text into pieces before merging, and no piece reaches from a
-visible character into the white space after it. So a text can be cut before each lone white
-space, each distinct chunk encoded once by the tokenizers library, and the ids put together
-again: the ids equal those of the whole text, at a fraction of the work.
+visible character into the white space after it, nor from a letter into a stop or comma. So a text
+can be cut before each lone white space, and before a stop or comma that ends a word, each distinct
+chunk encoded once by the tokenizers library, and the ids put together again: the ids equal those of
+the whole text, at a fraction of the work.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from dimflow.llm.words import NON_SPACE, runs, text_slices
+from dimflow.llm.words import NON_SPACE, text_slices
 
 def _byte_marks() -> list[str]:
     """The visible character that byte-level BPE files write for each byte."""
@@ -27,6 +28,11 @@ def _byte_marks() -> list[str]:
 
 _BYTE_MARKS = _byte_marks()
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+
+#: Bytes of text encoded at once: many words then recur.
+ENCODED_BYTES = 6 << 20
 #: Distinct chunks kept between batches of one Python worker.
 CACHED_CHUNKS = 1_500_000
 
@@ -58,7 +64,8 @@ def encoder(text: str) -> "Encoder":
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where to cut: at text starts, and before lone white space with a visible character on each side.
+    """Where to cut: at text starts, before lone white space with a visible character on each side, and
+    before a stop or comma between an ASCII letter and such a white space.
 
     Neighbours that may belong to a non-ASCII white-space character are not cut at; that only
     makes a chunk longer.
@@ -71,6 +78,8 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[1:-1] = ~NON_SPACE[data[1:-1]] & visible[:-2] & visible[2:] & ~odd[2:]
     cut[2:] &= ~(odd[:-2] & (data[1:-1] >= 0x80))
     cut[3:] &= ~(odd[:-3] & (data[1:-2] >= 0x80) & (data[2:-1] >= 0x80))
+    stops = np.flatnonzero((data[1:-1] == 0x2C) | (data[1:-1] == 0x2E)) + 1
+    cut[stops[_LETTER[data[stops - 1]] & cut[stops + 1]]] = True
     cut[offsets[offsets < len(data)]] = True
     return np.append(np.flatnonzero(cut), len(data))
 
@@ -80,7 +89,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(text)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         # How a chunk's leading space appears in its first piece: as a mark, or not at all.
         self.mark = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
@@ -88,22 +96,25 @@ class Encoder:
         self._forget()
 
     def _plain(self, chunk: str) -> list[int] | None:
-        """Ids of a chunk that is one space and a word, perhaps with a stop or comma after it.
+        """Ids of a chunk that is one space and a word; None for any other chunk.
 
-        Its pieces are known, so only the merges are left to do; None for any other chunk.
+        It is a single piece, so only the merges are left to do.
         """
-        tail = chunk[-1] if chunk[-1] in ".," else ""
-        word = chunk[1: len(chunk) - len(tail)]
+        word = chunk[1:]
         if chunk[0] != " " or not word.isalpha():
             return None
+        if self.folds:
+            if not word.isascii():
+                if not unicodedata.is_normalized("NFC", word):
+                    return None
+                word = "".join(map(str.lower, word))
+                if not word.isalpha():  # some capitals become a letter and a mark, which is a piece of its own
+                    return None
+            else:
+                word = word.lower()
         if not word.isascii():
-            if self.folds and not unicodedata.is_normalized("NFC", word):
-                return None
-            word = "".join(map(_BYTE_MARKS.__getitem__, "".join(map(str.lower, word)).encode() if self.folds else word.encode()))
-        elif self.folds:
-            word = word.lower()
-        ids = [t.id for t in self.model.tokenize(self.mark + word)]
-        return ids + [t.id for t in self.model.tokenize(tail)] if tail else ids
+            word = "".join(map(_BYTE_MARKS.__getitem__, word.encode()))
+        return [t.id for t in self.model.tokenize(self.mark + word)]
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
@@ -130,21 +141,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array):
         """Yield (first row, rows, ids, bounds) for runs of texts; bounds delimit each text's ids."""
-        for first, rows, data, offsets in text_slices(texts):
+        for first, rows, data, offsets in text_slices(texts, ENCODED_BYTES):
             cuts = chunk_offsets(data, offsets)
             chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
             coded = pc.dictionary_encode(chunks)
             distinct = coded.dictionary.to_pylist()
             if len(self.slots) > CACHED_CHUNKS:
                 self._forget()
-            if fresh := [c for c in distinct if c not in self.slots]:
-                self._learn(fresh)
-            slots = np.fromiter(map(self.slots.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+            slots = np.array([self.slots.get(c, -1) for c in distinct], dtype=np.int64)
+            if len(fresh := np.flatnonzero(slots < 0)):
+                slots[fresh] = np.arange(len(self.slots), len(self.slots) + len(fresh))
+                self._learn([distinct[i] for i in fresh])
             slots = slots[coded.indices.to_numpy(zero_copy_only=False)] if len(distinct) else slots
             begins = self.ends[slots]
             lengths = self.ends[slots + 1] - begins
-            ids = self.ids[np.repeat(begins, lengths) + runs(lengths)]
             total = np.concatenate([[0], np.cumsum(lengths)])
+            ids = self.ids[np.repeat(begins - total[:-1], lengths) + np.arange(total[-1])]
             yield first, rows, ids, total[np.searchsorted(cuts, offsets)]
 
 
