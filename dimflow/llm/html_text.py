@@ -38,6 +38,10 @@ ENDED_BY = {
 }
 #: An open element outside these is not ended by a start tag inside them.
 _SCOPES = frozenset("table ul ol dl td th div article section body".split())
+#: Elements nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 200
+_OPEN_TAG = re.compile(r"</?[A-Za-z][^<>]*\Z")
+_COMMENT_END = re.compile(r"--!?>")
 _MARKS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
@@ -48,12 +52,24 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, bool]] = []  # tag, element id, skipped
+        self.deeper: Counter[str] = Counter()  # open elements that are nested too deeply for the stack
+        self.at: tuple[int, tuple[int, ...], str] = (0, (), "")  # the innermost element that has text, its elements and path
         self.elements = 0
         self.blocks: list[list[tuple[tuple[int, ...], str, str]]] = [[]]
         self.tags: dict[int, str] = {}
         self.marked: dict[int, dict[str, set[str]]] = {}  # element id: the names that mark it as furniture, with their words
         self.around: dict[str, set[int]] = {"article": set(), "main": set()}  # the elements that hold one
 
+    def parse_comment(self, i, report=True):
+        """Skip a comment; one that is never closed takes the rest of the page."""
+        # "<!-->" and "<!--->" are whole comments.
+        end = re.compile("-?>").match(self.rawdata, i + 4) or _COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        """Skip a declaration, however malformed: it ends at the next ">"."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         for i in range(len(self.stack) - 1, -1, -1):
             if tag in ENDED_BY.get(self.stack[i][0], ()):
@@ -67,6 +83,9 @@ class _Page(HTMLParser):
             self._add(" ")
         if tag in VOID_TAGS:
             return
+        if len(self.stack) >= DEEPEST and (self.stack[-1][2] or tag not in SKIPPED_TAGS):
+            self.deeper[tag] += 1
+            return
         self.elements += 1
         self.tags[self.elements] = tag
         inside = {t for t, _, _ in self.stack}
@@ -84,6 +103,9 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
             self.blocks.append([])
+        if self.deeper[tag]:
+            self.deeper[tag] -= 1
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 del self.stack[i:]
@@ -93,8 +115,11 @@ class _Page(HTMLParser):
         self._add(data)
 
     def _add(self, text):
-        if not (self.stack and self.stack[-1][2]):
-            self.blocks[-1].append((tuple(e for _, e, _ in self.stack), "/".join(t for t, _, _ in self.stack), text))
+        if self.stack and self.stack[-1][2]:
+            return
+        if self.at[0] != (innermost := self.stack[-1][1] if self.stack else 0):
+            self.at = innermost, tuple(e for _, e, _ in self.stack), "/".join(t for t, _, _ in self.stack)
+        self.blocks[-1].append((*self.at[1:], text))
 
 
 def _smooth(values: list[float]) -> list[float]:
@@ -163,7 +188,7 @@ def _article(page: _Page, nodes: list[tuple[tuple[int, ...], str, str]]) -> int:
 def main_text(html: str) -> str:
     """The article of one page: white space inside a block is one space, blocks are two newlines apart."""
     page = _Page()
-    page.feed(html)
+    page.feed(_OPEN_TAG.sub("", html))
     page.close()
     gone = _furniture(page, [node for block in page.blocks for node in block if node[2].strip()])
     blocks = [[node for node in block if gone.isdisjoint(node[0])] for block in page.blocks]
@@ -178,7 +203,8 @@ def main_text(html: str) -> str:
 def extract_text(html: Column) -> Column:
     """The main text of each page; empty for a NULL or empty page and where no text is left.
 
-    Broken markup is read as far as it goes: elements left open end with the element around them.
+    Broken markup is read as far as it goes: elements left open end with the element around them, a
+    declaration ends at the next ``>``, and a comment or tag that is never closed takes the rest of the page.
     """
 
     @F.arrow_udf("string")

@@ -14,6 +14,8 @@ from dimflow.llm import decontaminate, html_text, neighbours, packing, sharding,
 from dimflow.llm.tokens import tokenizer_text
 
 WORDS = [f"w{i}" for i in range(400)] + ["Été", "naïve", "a.b", "X-1"]
+#: Words that tokenizers treat in a way of their own: capitals that become two characters, and names of special tokens.
+TRICKY = ["in İstanbul today", "İ, İİ.", "a <|endoftext|> b", "x<|startoftext|>.", "ΣΑΣ, ς", "it's.", "e.g., this.", "end.\n\nNew", "1,000.5, 2."]
 
 
 def _texts(seed=1, n=60):
@@ -29,7 +31,7 @@ def _texts(seed=1, n=60):
         if i % 7 == 0:
             words[len(words) // 2: len(words) // 2] = passage.split(" ")
         out.append(" ".join(words))
-    return [*out, out[3], out[3].upper(), None, "", "  ", "one", "a  b\n\nc\t d ", text(9000)]
+    return [*out, out[3], out[3].upper(), None, "", "  ", "one", "a  b\n\nc\t d ", text(9000), *TRICKY]
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +144,6 @@ def _encoded(name, folder, texts, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(folder, name))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for t in texts]
 
 
@@ -271,3 +272,13 @@ def test_main_text_inside_marked_elements():
         f'<div class="ad"><p>{"Buy, buy, buy! " * 90}</p></div><article>{text * 3}</article>',
     ]
     assert [html_text.main_text(page) for page in pages] == ["\n\n".join([line] * 3)] * len(pages)
+
+
+def test_malformed_markup_gives_a_defined_text():
+    line = "This is a sentence, and it goes on. "
+    for odd in ("<![foo[x]]>", "<![ x", "<!-- open", "<!-->", "<!x>", "<?php x ?>", "</>", "<!", "<a href='x", "<![CDATA[x]]>"):
+        assert html_text.main_text(f"<p>{line}</p>{odd}") == line.strip(), odd
+    deep = "<div>" * 100_000 + line
+    assert html_text.main_text(deep) == line.strip()
+    nested = "<div>" * 300 + "<script>no</script><nav>no</nav>" + line + "</div>" * 300 + f"<p>{line}"
+    assert html_text.main_text(nested) == f"{line.strip()}\n\n{line.strip()}"
