@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm.components import connected_components
 from dimflow.llm.scratch import Scratch
+from dimflow.llm.tokens import forget_encoders
 from dimflow.llm.words import NON_SPACE, mix, owners, runs, sequence_hashes, split_words, text_slices, whole, window_hashes
 from dimflow.session import new_work_dir
 
@@ -29,6 +30,10 @@ from dimflow.session import new_work_dir
 SMALL_TILE = 12
 #: Turns over the large tiles after the first; the last one compares all that is still apart.
 TURNS = 2
+#: Bytes of signatures that a task compares at once.
+COMPARED_BYTES = 1 << 24
+#: Sets that a task remembers to have given the hashes of.
+GIVEN_SETS = 500_000
 #: How many of a set's first tiles the last turn knows, to give a pair in one tile only.
 LEADING = 16
 
@@ -59,11 +64,12 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def bitmap_width(sizes: np.ndarray) -> np.ndarray:
-    """Bits of a set's signature: a power of two, four to eight for each shingle, 64 at least.
+    """Bits of a set's signature: a power of two, one or two for each shingle, 64 at least.
 
-    Narrower ones fill up, and then hide differences that would tell two sets apart.
+    Every row of a tile carries one, so they are short. Two sets without common shingles still
+    differ in about half as many bits as they have shingles, three times what similar sets may.
     """
-    return np.maximum(64, 4 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    return np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
 
 
 def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -93,15 +99,26 @@ def _signatures(words_each: int):
 
 
 def _least_hashes(words_each: int, percent: int):
+    """The hashes by which sets may meet; of equal sets that a task meets, only the first one gives any."""
+
     def postings(batches):
+        forget_encoders()
+        given: set[int] = set()
         for batch in batches:
             for _, rows, hashes, bounds in shingle_sets(batch.column(0), words_each):
+                keys = set_keys(hashes, bounds)
+                new = np.zeros(rows, bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                new &= [key not in given for key in keys.tolist()]
+                if len(given) > GIVEN_SETS:
+                    given.clear()
+                given.update(keys[new].tolist())
                 size = np.diff(bounds)
                 needed = size - -(-percent * size // 100) + 1
-                taken = np.where(size > 0, np.minimum(needed + _spare(size), size), 0)
+                taken = np.where(new & (size > 0), np.minimum(needed + _spare(size), size), 0)
                 row = np.repeat(np.arange(rows), taken)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[bounds[row] + runs(taken)].view(np.int64)), pa.array(set_keys(hashes, bounds)[row]), pa.array(size[row].astype(np.int32)),
+                    pa.array(hashes[bounds[row] + runs(taken)].view(np.int64)), pa.array(keys[row]), pa.array(size[row].astype(np.int32)),
                 ], names=["hash", "set", "size"])
 
     return postings
@@ -163,12 +180,14 @@ class _Signatures:
                 at = fits[(self.width[a[fits]] == width) & (self.width[b[fits]] == wider)]
                 if not len(at):
                     continue
-                x, y = a[at], b[at]
-                differing = np.bitwise_count(self.own[width][self.place[x]] ^ bits[wider][self.place[y]]).sum(axis=1, dtype=np.int64)
-                total = self.sizes[x] + self.sizes[y]
-                # Differing bits come from differing shingles, so at most this many are in both sets.
-                overlap = (total - differing) // 2
-                out[at] = 100 * overlap >= percent * (total - overlap)
+                step = max(1, COMPARED_BYTES * 8 // int(width))
+                for part in (at[i: i + step] for i in range(0, len(at), step)):
+                    x, y = a[part], b[part]
+                    differing = np.bitwise_count(self.own[width][self.place[x]] ^ bits[wider][self.place[y]]).sum(axis=1, dtype=np.int64)
+                    total = self.sizes[x] + self.sizes[y]
+                    # Differing bits come from differing shingles, so at most this many are in both sets.
+                    overlap = (total - differing) // 2
+                    out[part] = 100 * overlap >= percent * (total - overlap)
         return out
 
 
@@ -189,6 +208,7 @@ def _candidates(percent: int, turn: int, last: bool):
     """
 
     def pairs(batches):
+        forget_encoders()
         for table in _tiles(batches):
             key, owner, size, group = (table.column(c).to_numpy() for c in (0, 1, 2, 4))
             signs = _Signatures(size, table.column(3).combine_chunks())

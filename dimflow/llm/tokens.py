@@ -63,6 +63,11 @@ def encoder(text: str) -> "Encoder":
     return _ENCODERS[key]
 
 
+def forget_encoders() -> None:
+    """Free what earlier tasks left in this Python worker, for tasks that need its memory themselves."""
+    _ENCODERS.clear()
+
+
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where to cut: at text starts, before lone white space with a visible character on each side, and
     before a stop or comma between an ASCII letter and such a white space.
