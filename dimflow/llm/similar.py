@@ -30,6 +30,9 @@ from dimflow.session import new_work_dir
 SMALL_TILE = 12
 #: Turns over the large tiles after the first; the last one compares all that is still apart.
 TURNS = 2
+#: Bits for each shingle in the signatures of the first turn, which every row of every tile carries: two sets without common
+#: shingles still differ in three times as many as similar sets may. Later turns have few rows, but many sets that are nearly similar.
+NARROW, WIDE = 1, 4
 #: Bytes of signatures that a task compares at once.
 COMPARED_BYTES = 1 << 24
 #: Sets that a task remembers to have given the hashes of.
@@ -63,18 +66,14 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def bitmap_width(sizes: np.ndarray) -> np.ndarray:
-    """Bits of a set's signature: a power of two, one or two for each shingle, 64 at least.
-
-    Every row of a tile carries one, so they are short. Two sets without common shingles still
-    differ in about half as many bits as they have shingles, three times what similar sets may.
-    """
-    return np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+def bitmap_width(sizes: np.ndarray, each: int) -> np.ndarray:
+    """Bits of a set's signature: a power of two, ``each`` for each shingle or up to twice as many, 64 at least."""
+    return np.maximum(64, each << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
 
 
-def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def bitmaps(hashes: np.ndarray, bounds: np.ndarray, each: int) -> pa.Array:
     sizes = np.diff(bounds)
-    width = bitmap_width(sizes)
+    width = bitmap_width(sizes, each)
     ends = np.concatenate([[0], np.cumsum(width)])
     bits = np.zeros(ends[-1], dtype=bool)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -88,11 +87,11 @@ def _spare(sizes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(words_each: int):
-    @F.arrow_udf("struct<size:int,set:long,bits:binary>")
+    @F.arrow_udf("struct<size:int,set:long,narrow:binary,wide:binary>")
     def signature(texts: pa.Array) -> pa.Array:
         out = []
         for _, _, hashes, bounds in shingle_sets(texts, words_each):
-            out.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds).astype(np.int32)), pa.array(set_keys(hashes, bounds)), bitmaps(hashes, bounds)], names=["size", "set", "bits"]))
+            out.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds).astype(np.int32)), pa.array(set_keys(hashes, bounds)), bitmaps(hashes, bounds, NARROW), bitmaps(hashes, bounds, WIDE)], names=["size", "set", "narrow", "wide"]))
         return pa.concat_arrays(out)
 
     return signature
@@ -156,9 +155,9 @@ def _tiles(batches):
 class _Signatures:
     """Sizes and bitmaps of the sets in a table, to bound similarities from above."""
 
-    def __init__(self, sizes: np.ndarray, bitmaps: pa.Array):
+    def __init__(self, sizes: np.ndarray, bitmaps: pa.Array, each: int):
         self.sizes = sizes.astype(np.int64)
-        self.width = bitmap_width(self.sizes)
+        self.width = bitmap_width(self.sizes, each)
         cuts = np.frombuffer(bitmaps.buffers()[1], np.int32)[bitmaps.offset: bitmaps.offset + len(bitmaps) + 1]
         data = np.frombuffer(bitmaps.buffers()[2], np.uint8)
         self.place, self.own, self.folded = np.zeros(len(sizes), np.int64), {}, {}
@@ -211,7 +210,7 @@ def _candidates(percent: int, turn: int, last: bool):
         forget_encoders()
         for table in _tiles(batches):
             key, owner, size, group = (table.column(c).to_numpy() for c in (0, 1, 2, 4))
-            signs = _Signatures(size, table.column(3).combine_chunks())
+            signs = _Signatures(size, table.column(3).combine_chunks(), WIDE if turn else NARROW)
             if last:
                 leading = table.column(5).combine_chunks().flatten().to_numpy().reshape(-1, LEADING)
             cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
@@ -290,7 +289,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     signed = stored(source.select("id", F.xxhash64("text").alias("text_hash"), _signatures(words_each)(F.col("text")).alias("s")).select("id", "text_hash", "s.*"), "signed")
     # Equal sets are one set from here on, standing for all their documents.
-    sets = stored(signed.where("size > 0").groupBy("set").agg(F.min(F.struct("id", "text_hash")).alias("one"), F.first("bits").alias("bits")).select("set", "one.*", "bits"), "sets")
+    sets = stored(signed.where("size > 0").groupBy("set").agg(F.min(F.struct("id", "text_hash")).alias("one"), F.first("narrow").alias("narrow"), F.first("wide").alias("wide")).select("set", "one.*", "narrow", "wide"), "sets")
 
     postings = source.select("text").mapInArrow(_least_hashes(words_each, percent), "hash long, set long, size int")
     shared = stored(postings.repartition("hash").sortWithinPartitions("hash", "set").mapInArrow(_shared, postings.schema), "shared")
@@ -304,7 +303,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     def linked(rows: DataFrame, turn: int, last: bool = False) -> DataFrame:
         name = f"turn-{turn}"
-        signs, columns = sets.select("set", "bits"), ["hash", "set", "size", "bits", "group"]
+        signs, columns = sets.select("set", F.col("wide" if turn else "narrow").alias("bits")), ["hash", "set", "size", "bits", "group"]
         if last:
             first = f"slice(concat(array_sort(collect_list(hash)), array_repeat({2**63 - 1}L, {LEADING})), 1, {LEADING})"
             signs, columns = signs.join(tiles.groupBy("set").agg(F.expr(first).alias("leading")), "set"), [*columns, "leading"]
