@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.words import NON_SPACE, mix, runs, split_words, text_slices, whole, window_hashes
+from dimflow.llm.words import NON_SPACE, mix, owners, runs, split_words, text_slices, whole, window_hashes
 
 ANCHOR = 8
 #: Bytes kept of a window's hash; together with the anchor's hash, 112 bits decide equality.
@@ -32,9 +32,25 @@ def leftmost_minima(values: np.ndarray, span: int) -> np.ndarray:
     return best
 
 
+def _smallest_per_value(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each position, the smallest key that has the same value."""
+    order = np.argsort(values)
+    new = np.append(True, values[order][1:] != values[order][:-1])
+    smallest = np.empty(len(keys), keys.dtype)
+    smallest[order] = np.minimum.reduceat(keys[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return smallest
+
+
 def _anchored_windows(length: int):
+    """Rows of windows to compare (``end`` is 0), and word ranges that repeat a text of the same slice.
+
+    A window that a smaller key of the slice has is settled here, so a passage that many documents
+    share sends its windows on once a slice.
+    """
+
     def rows(batches):
         for batch in batches:
+            keys = batch.column(0).to_numpy()
             for first, n, data, offsets in text_slices(batch.column(2)):
                 _, _, words, bounds = split_words(data, offsets, NON_SPACE)
                 starts = whole(bounds, length)
@@ -42,15 +58,24 @@ def _anchored_windows(length: int):
                     continue
                 grams = window_hashes(words, ANCHOR)
                 anchor = leftmost_minima(grams, length - ANCHOR + 1)[starts]
-                head = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+                value = window_hashes(words, length)[starts]
+                doc = keys[first: first + n][owners(bounds)[starts]]
+                settled = doc > _smallest_per_value(value, doc)
+                group = np.where(settled, -1, anchor)
+                head = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (np.diff(starts) != 1)))
+                done, count = settled[head], np.diff(np.append(head, len(starts)))
                 row = np.searchsorted(bounds, starts[head], "right") - 1
-                kept = np.ascontiguousarray(window_hashes(words, length)[starts].view(np.uint8).reshape(-1, 8)[:, :_KEPT])
-                cuts = np.append(head, len(starts)).astype(np.int32) * _KEPT
+                start = starts[head] - bounds[row]
+                kept = np.ascontiguousarray(value[~settled].view(np.uint8).reshape(-1, 8)[:, :_KEPT])
+                cuts = np.append(0, np.cumsum(np.where(done, 0, count))).astype(np.int32) * _KEPT
+                # Settled ranges meet no other rows, so they are spread evenly.
+                meeting = np.where(done, mix(doc[head].astype(np.uint64) + mix(start.astype(np.uint64))), grams[anchor[head]])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(grams[anchor[head]].view(np.int64)), batch.column(0).slice(first, n).take(pa.array(row)), batch.column(1).slice(first, n).take(pa.array(row)),
-                    pa.array((starts[head] - bounds[row]).astype(np.int32)),
+                    pa.array(meeting.view(np.int64)), pa.array(doc[head]), batch.column(1).slice(first, n).take(pa.array(row)),
+                    pa.array(start.astype(np.int32)),
                     pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(cuts), pa.py_buffer(kept)]),
-                ], names=["anchor", "key", "hash", "start", "windows"])
+                    pa.array(np.where(done, start + count + length - 1, 0).astype(np.int32)),
+                ], names=["anchor", "key", "hash", "start", "windows", "end"])
 
     return rows
 
@@ -61,6 +86,10 @@ def _repeated_ranges(length: int):
     def ranges(batches):
         open_anchor, open_keys, open_docs = None, np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
+            settled = batch.column(5).to_numpy() > 0
+            if settled.any():
+                yield batch.filter(pa.array(settled)).select(["key", "hash", "start", "end"])
+                batch = batch.filter(pa.array(~settled))
             if not batch.num_rows:
                 continue
             anchor, doc, text, start = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
@@ -145,7 +174,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_id"
         raise ValueError(f"length must be at least {ANCHOR} words")
     keys = F.col(key).cast("long")
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(keys.alias("key"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
-    windows = rows.mapInArrow(_anchored_windows(length), "anchor long, key long, hash long, start int, windows binary")
+    windows = rows.mapInArrow(_anchored_windows(length), "anchor long, key long, hash long, start int, windows binary, end int")
     met = windows.repartition("anchor").sortWithinPartitions("anchor", "key")
     found = met.mapInArrow(_repeated_ranges(length), "key long, hash long, start int, end int")
     ranges = found.groupBy(F.col("key").alias("__key"), F.col("hash").alias("__hash")).agg(F.collect_list(F.struct("start", "end")).alias("__ranges"))
