@@ -210,3 +210,24 @@ def rebuild_history(loads: DataFrame, spec: ScdSpec, order: Sequence[str]) -> Da
         F.when(open_row, ts_literal(spec.open_end)).otherwise(F.col("_next.v")).alias(spec.valid_to),
         open_row.alias(spec.is_current),
     )
+
+
+def order_versions(versions: DataFrame, spec: ScdSpec) -> DataFrame:
+    """The dimension in which each key's versions follow one another in time, however they arrived.
+
+    ``versions`` holds one row per key and version (NULLs equal). A version is valid until the next one
+    starts, the last one is current, and a NULL version comes first. So the intervals of a key
+    neither overlap nor leave gaps. Versions of the NULL key are no history of one thing: each is
+    current, and each is a window of its own, so that many of them do not meet in one task.
+    """
+    k, v = F.col(spec.key), F.col(spec.tracked)
+    starts = F.least(F.greatest(F.coalesce(v, F.col(spec.created)), ts_literal(spec.floor)), ts_literal(spec.open_end))
+    following = Window.partitionBy(k, F.when(k.isNull(), v)).orderBy(v.asc_nulls_first())
+    placed = versions.withColumn("_from", starts).withColumn("_next", F.lead("_from").over(following))
+    end = F.coalesce("_next", ts_literal(spec.open_end))
+    return placed.select(
+        *spec.columns,
+        F.least("_from", end).alias(spec.valid_from),
+        end.alias(spec.valid_to),
+        F.col("_next").isNull().alias(spec.is_current),
+    )

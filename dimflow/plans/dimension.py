@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.columns import text_of
 from dimflow.operators.dedup import latest_per_key, row_fingerprint
-from dimflow.operators.history import replay_loads, rebuild_history
+from dimflow.operators.history import order_versions, rebuild_history, replay_loads
 from dimflow.operators.scd import (
     ScdSpec,
     apply_load,
@@ -317,6 +317,36 @@ def repair_dimension(dim: DataFrame, root: str, view: str) -> DataFrame:
     return reopened
 
 
+def vehicle_dimension_ordered_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension rebuilt from its own and all staged versions, each in its place in time, and published."""
+    work = new_work_dir(spark, "vehicle_ordered")
+    view = run_name(work, "dim_vehicles_ordered")
+    rebuild_in_order(vehicle_dimension(spark, data_dir), staged_loads(spark, data_dir), work, view)
+    return spark.table(view)
+
+
+def rebuild_in_order(dim: DataFrame, loads: DataFrame, root: str, view: str) -> list:
+    """Rebuild the dimension so that late and replayed versions leave no gap, overlap or vehicle without a current row.
+
+    A version keeps the attributes delivered last: by the greatest load, or by ``dim`` if no load has
+    it. Among rows of one load the earliest created wins, then the smallest by all columns. The result
+    is a new snapshot under ``root``, to which ``view`` then points. Loads that repeat a non-NULL key are
+    skipped whole; their numbers are returned.
+    """
+    skipped = sorted(r[0] for r in rejected_loads(loads).where(F.col(LOAD_COL).isNotNull()).collect())
+    accepted = loads.where(F.col(LOAD_COL).isNull() | ~F.col(LOAD_COL).isin(skipped))
+    staged = accepted.select(*VEHICLE_STAGING_COLUMNS, F.lit(True).alias("_staged"), F.col(LOAD_COL).alias("_load"))
+    held = dim.select(*VEHICLE_STAGING_COLUMNS, F.lit(False).alias("_staged"), F.lit(None).cast("int").alias("_load"))
+    versions = latest_per_key(
+        staged.unionByName(held),
+        [VEHICLE_KEY, VEHICLE_TRACKED],
+        ["_staged", "_load"],
+        tiebreak=[F.col(VEHICLE_CREATED).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in VEHICLE_STAGING_COLUMNS]],
+    )
+    publish_snapshot(order_versions(versions, VEHICLE_SPEC), root, view)
+    return skipped
+
+
 def vehicle_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles current in the dimension that no staged load mentions."""
     dim = vehicle_dimension(spark, data_dir)

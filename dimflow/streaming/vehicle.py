@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimflow.operators.dedup import row_fingerprint
+from dimflow.operators.dedup import latest_per_key, row_fingerprint
 from dimflow.plans.dimension import LOAD_COL, VEHICLE_SPEC
 from dimflow.plans.vehicle import conform_vehicles, landing_to_vehicle_staging, raw_vehicle_key
-from dimflow.schema import INGEST_PARTS, VEHICLE_KEY, VEHICLE_STAGING_COLUMNS
+from dimflow.schema import INGEST_PARTS, VEHICLE_KEY, VEHICLE_STAGING_COLUMNS, vehicle_staging_schema
 from dimflow.sources.history_store import HistoryStore
-from dimflow.sources.snapshots import publish, snapshot_batches
+from dimflow.sources.snapshots import snapshot_batches
 from dimflow.streaming.sources import run_available
 
 # ---------------------------------------------------------------------------------------
@@ -55,58 +55,41 @@ def latest_per_vehicle_stream(landing_stream: DataFrame) -> DataFrame:
     )
 
 
-def upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key (NULLs equal) is not in ``updates``, plus ``updates``."""
-    kept = current.join(updates.select(F.col(key).alias("_uk")), current[key].eqNullSafe(F.col("_uk")), "left_anti")
-    return kept.unionByName(updates)
-
-
 def upsert_staging_stream(
-    spark: SparkSession, landing_stream: DataFrame, staging_root: str, checkpoint: str, view: str | None = None
+    spark: SparkSession, landing_stream: DataFrame, staging_root: str, checkpoint: str, compact_every: int = 20
 ) -> None:
-    """Keep vehicle staging current: every micro-batch upserts the keys whose best row
-    changed into a new staging snapshot ``<staging_root>/batch=<id>``.
+    """Keep vehicle staging current: every micro-batch stores the keys whose best row changed.
 
-    A batch rebuilds its snapshot from the previous batch's snapshot, so a retried batch
-    rewrites the same folder and is applied once. ``view``, when given, is repointed to each
-    new snapshot after it is written.
+    Batch ``n`` writes only its own rows, to ``<staging_root>/changes/batch=<n>``. After every
+    ``compact_every`` batches the latest row of each key is stored whole, in
+    ``<staging_root>/full/batch=<n>``, so that a reader meets a bounded number of changes. A
+    retried batch rewrites its own folders and is applied once.
     """
     updates = latest_per_vehicle_stream(landing_stream)
-    schema = updates.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = previous_snapshot(spark, staging_root, batch_id, schema)
-        merged = upsert(previous, batch, VEHICLE_KEY) if previous is not None else batch
-        merged.write.mode("overwrite").parquet(f"{staging_root}/batch={batch_id}")
-        if view:
-            publish(spark, f"{staging_root}/batch={batch_id}", view)
+        batch.write.mode("overwrite").parquet(f"{staging_root}/changes/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            staged_vehicles(spark, staging_root, before=batch_id).write.mode("overwrite").parquet(f"{staging_root}/full/batch={batch_id}")
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
-def previous_snapshot(spark: SparkSession, root: str, batch_id: int, schema: T.StructType):
-    """The snapshot the batch before ``batch_id`` wrote, or None for the first batch.
+def staged_vehicles(spark: SparkSession, staging_root: str, before: int | None = None) -> DataFrame:
+    """Vehicle staging as :func:`upsert_staging_stream` left it: one row per key, from the last batch that changed it.
 
-    Batches that write a snapshot every time are numbered consecutively, so this is
-    normally ``batch=<id - 1>``; the folder is only listed when that snapshot is absent.
+    Reads the newest full copy (older than batch ``before``, if given) and the changes after it. Without any batch it is empty.
     """
-    if batch_id <= 0:
-        return None
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/batch={batch_id - 1}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    return latest_snapshot(spark, root, below=batch_id, schema=schema)
-
-
-def latest_snapshot(spark: SparkSession, root: str, below: int | None = None, schema: T.StructType | None = None):
-    """The newest complete snapshot under ``root`` (before batch ``below``), or None."""
-    batches = [b for b in snapshot_batches(spark, root) if below is None or b < below]
-    if not batches:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/batch={batches[-1]}")
+    schema = T.StructType([*vehicle_staging_schema().fields, T.StructField("batch", T.LongType())])
+    stored = {kind: snapshot_batches(spark, f"{staging_root}/{kind}") for kind in ("full", "changes")}
+    full = max((b for b in stored["full"] if before is None or b < before), default=-1)
+    rows = spark.createDataFrame([], schema)
+    if full >= 0:
+        rows = rows.unionByName(spark.read.schema(vehicle_staging_schema()).parquet(f"{staging_root}/full/batch={full}").withColumn("batch", F.lit(full).cast("long")))
+    if stored["changes"] and stored["changes"][-1] > full:
+        changes = spark.read.schema(schema).parquet(f"{staging_root}/changes")
+        rows = rows.unionByName(changes.where(F.col("batch").between(full + 1, stored["changes"][-1])))
+    return latest_per_key(rows, [VEHICLE_KEY], ["batch"]).select(*VEHICLE_STAGING_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------

@@ -65,7 +65,8 @@ def _write_arrival(spark, folder, rows, when):
             _touch(os.path.join(folder, f), when)
 
 
-def test_upsert_stream_keeps_latest_date_and_survives_restart(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_upsert_stream_keeps_latest_date_and_survives_restart(spark, compact_every):
     from dimflow.schema import vehicle_source_schema
 
     root = _tmp()
@@ -74,13 +75,15 @@ def test_upsert_stream_keeps_latest_date_and_survives_restart(spark):
     _write_arrival(spark, os.path.join(src, "a1"), [("C", "1", "old", t(2026, 3, 1, 9), 2026, 3, 1), ("C", "2", "x", t(2026, 3, 1, 9), 2026, 3, 1)], t(2026, 3, 1))
     _write_arrival(spark, os.path.join(src, "a2"), [("C", "1", "new", t(2026, 3, 5, 9), 2026, 3, 5)], t(2026, 3, 5))
     schema = vehicle_source_schema()
-    vehicle_stream.upsert_staging_stream(spark, parquet_stream(spark, src, schema, 1, recursive=True), staging, ck)
+    vehicle_stream.upsert_staging_stream(spark, parquet_stream(spark, src, schema, 1, recursive=True), staging, ck, compact_every)
     # A row landed late under an old date arrives after a restart; it must not win.
     _write_arrival(spark, os.path.join(src, "a3"), [("C", "1", "late", t(2026, 3, 9, 9), 2026, 3, 2), (None, "", "n", t(2026, 3, 9), 2026, 3, 9)], t(2026, 3, 9))
-    vehicle_stream.upsert_staging_stream(spark, parquet_stream(spark, src, schema, 1, recursive=True), staging, ck)
-    snap = vehicle_stream.latest_snapshot(spark, staging)
-    got = sorted(((r.vehicle_key, r.model) for r in snap.collect()), key=str)
+    vehicle_stream.upsert_staging_stream(spark, parquet_stream(spark, src, schema, 1, recursive=True), staging, ck, compact_every)
+    staged = vehicle_stream.staged_vehicles(spark, staging)
+    got = sorted(((r.vehicle_key, r.model) for r in staged.collect()), key=str)
     assert got == sorted([("C-1", "new"), ("C-2", "x"), (None, "n")], key=str)
+    # The second batch changed one vehicle and stores no other.
+    assert [r.model for r in spark.read.parquet(os.path.join(staging, "changes", "batch=1")).collect()] == ["new"]
 
 
 def test_daily_counts_finalize_and_flush(spark):
