@@ -378,6 +378,32 @@ def vehicle_dimension_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of(vehicle_dimension(spark, data_dir), dt.datetime(2026, 3, 10, tzinfo=UTC))
 
 
+def vehicle_readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed odometer reading with the dimension version that was valid when it landed."""
+    readings = vehicle_landing(spark, data_dir).select(raw_vehicle_key().alias(VEHICLE_KEY), "ingest_timestamp", F.col("lastOdometer").alias("last_odometer"))
+    return versions_at(readings, vehicle_dimension(spark, data_dir), "ingest_timestamp")
+
+
+def versions_at(rows: DataFrame, dim: DataFrame, instant: str) -> DataFrame:
+    """Add to each row the start, modification time and leasing company of its vehicle's version valid at ``instant``.
+
+    Of several valid versions the one that starts last wins, then the one modified last. Rows without a
+    valid version, or without a key, get NULLs. Versions meet each distinct pair of key and instant
+    once, so repeated rows of a busy vehicle are not multiplied by its versions.
+    """
+    key, at = F.col(VEHICLE_KEY), F.col(instant)
+    version = F.struct("valid_from", VEHICLE_TRACKED, "leasing_company")
+    versions = dim.select(key.alias("_key"), "valid_from", "valid_to", version.alias("_version"))
+    valid = (key == F.col("_key")) & (F.col("valid_from") <= at) & (at < F.col("valid_to"))
+    found = rows.select(key, at).distinct().join(versions, valid).groupBy(VEHICLE_KEY, instant).agg(F.max("_version").alias("_version"))
+    return rows.join(found, [VEHICLE_KEY, instant], "left").select(
+        *rows.columns,
+        F.col("_version.valid_from").alias("version_from"),
+        F.col(f"_version.{VEHICLE_TRACKED}").alias("version_modified"),
+        F.col("_version.leasing_company").alias("leasing_company"),
+    )
+
+
 def vehicle_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle: versions, current rows, first/last validity start and modification."""
     dim = vehicle_dimension(spark, data_dir)
