@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,12 +85,16 @@ def staged_vehicles(spark: SparkSession, staging_root: str, before: int | None =
     schema = T.StructType([*vehicle_staging_schema().fields, T.StructField("batch", T.LongType())])
     stored = {kind: snapshot_batches(spark, f"{staging_root}/{kind}") for kind in ("full", "changes")}
     full = max((b for b in stored["full"] if before is None or b < before), default=-1)
-    rows = spark.createDataFrame([], schema)
+    stored_rows = []
     if full >= 0:
-        rows = rows.unionByName(spark.read.schema(vehicle_staging_schema()).parquet(f"{staging_root}/full/batch={full}").withColumn("batch", F.lit(full).cast("long")))
+        copy = spark.read.schema(vehicle_staging_schema()).parquet(f"{staging_root}/full/batch={full}")
+        stored_rows.append(copy.withColumn("batch", F.lit(full).cast("long")))
     if stored["changes"] and stored["changes"][-1] > full:
         changes = spark.read.schema(schema).parquet(f"{staging_root}/changes")
-        rows = rows.unionByName(changes.where(F.col("batch").between(full + 1, stored["changes"][-1])))
+        stored_rows.append(changes.where(F.col("batch").between(full + 1, stored["changes"][-1])))
+    if not stored_rows:
+        return spark.createDataFrame([], vehicle_staging_schema())
+    rows = reduce(DataFrame.unionByName, stored_rows)
     return latest_per_key(rows, [VEHICLE_KEY], ["batch"]).select(*VEHICLE_STAGING_COLUMNS)
 
 
