@@ -37,17 +37,17 @@ def from_epoch_millis(col: Column | str) -> Column:
 _PLAIN_DECIMAL = r"^([+-]?\d+)(\.\d*)?$"
 
 
-def int_from_text(col: Column | str, source_type: T.DataType | None = None) -> Column:
-    """Integer value of a column that should hold an int.
+def int_from_text(col: Column | str, source_type: T.DataType | None = None, target: str = "int") -> Column:
+    """Integer value of a column that should hold an int (or another integral ``target``).
 
     Integral input is range-checked; text gives its integer part when it is a plain decimal
     number ('12.7' -> 12, ' 12 ' -> 12) and NULL otherwise ('abc', '', '1e3', overflow).
     """
     c = F.col(col) if isinstance(col, str) else col
     if source_type is not None and not isinstance(source_type, T.StringType):
-        return c.try_cast("int")
+        return c.try_cast(target)
     digits = F.regexp_extract(F.trim(c.cast("string")), _PLAIN_DECIMAL, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.when(digits != "", digits.try_cast(target))
 
 
 def ingest_date_parts(path: Column | str) -> dict[str, Column]:
