@@ -49,16 +49,15 @@ def station_rows(files: DataFrame) -> DataFrame:
     return blank_to_null(station_records(files), STATION_COLUMNS)
 
 
-def landing_rows(files: DataFrame, ingest_time: dt.datetime) -> DataFrame:
-    """Records shaped as landing rows: the station columns, ``ingest_timestamp`` and the
-    string ingest date parts taken from each file's path. Not yet deduplicated."""
-    rows = station_rows(files)
+def landing_records(files: DataFrame) -> DataFrame:
+    """Records with the station columns and the string ingest date parts taken from each file's path."""
     parts = ingest_date_parts(F.col("path"))
-    return rows.select(
-        *[F.col(c) for c in STATION_COLUMNS],
-        F.lit(ingest_time).cast("timestamp").alias("ingest_timestamp"),
-        *[parts[p].alias(p) for p in INGEST_PARTS],
-    )
+    return station_rows(files).select(*STATION_COLUMNS, *[parts[p].alias(p) for p in INGEST_PARTS])
+
+
+def landing_rows(records: DataFrame, ingest_time: dt.datetime) -> DataFrame:
+    """:func:`landing_records` shaped as landing rows of the run at ``ingest_time``. Not yet deduplicated."""
+    return records.select(*STATION_COLUMNS, F.lit(ingest_time).cast("timestamp").alias("ingest_timestamp"), *INGEST_PARTS)
 
 
 def latest_station_rows(rows: DataFrame, by_ingest_time: bool = False) -> DataFrame:
@@ -99,7 +98,7 @@ def inbound_to_landing(
         files, rejected = quarantine_files(files)
         if not rejected.isEmpty():
             rejected.select("path", "modified_at", "content").write.mode("append").parquet(quarantine)
-    rows = landing_rows(files, ingest_time)
+    rows = landing_rows(landing_records(files), ingest_time)
     if rows.isEmpty():
         return RunResult(False, target)
     write_partitioned(latest_station_rows(rows), target, INGEST_PARTS, mode="append")

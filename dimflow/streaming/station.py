@@ -8,38 +8,47 @@ date folders, so a retried run replaces its own files and never duplicates rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimflow.plans.station import landing_rows, landing_to_staging, latest_station_rows
+from dimflow.plans.station import landing_records, landing_rows, landing_to_staging, latest_station_rows
 from dimflow.schema import INGEST_PARTS, STATION_LANDING_COLUMNS, STATION_STAGING_COLUMNS, station_landing_schema
-from dimflow.sources.landing import register_dataset
+from dimflow.sources.landing import add_partitions, partition_folder, register_dataset
 from dimflow.sources.snapshots import folder_exists
 from dimflow.sources.staging import truncate_and_load
-from dimflow.streaming.sources import inbound_file_stream, parquet_stream, run_available
+from dimflow.streaming.sources import inbound_file_stream, run_available
 
 RUN_COL = "run_id"
+#: Tasks that list the partitions of a landing table.
+LISTING_TASKS = 32
 
 
-def land_batch(files: DataFrame, batch_id: int, landing: str, ingest_time: dt.datetime | None = None) -> bool:
-    """Land one run's files: latest row per pair among them, written to the run's own
-    partitions (replacing them if the run is retried). Returns False for no data rows."""
-    ingest_time = ingest_time or dt.datetime.now(dt.timezone.utc)
-    rows = landing_rows(files, ingest_time)
-    if rows.isEmpty():
-        return False
-    winners = latest_station_rows(rows).withColumn(RUN_COL, F.lit(int(batch_id)).cast("long"))
+def land_batch(files: DataFrame, batch_id: int, landing: str, ingest_time: dt.datetime | None = None) -> list[dict]:
+    """Land one run's files; see :func:`land_run`."""
+    return land_run(landing_records(files), batch_id, landing, ingest_time)
+
+
+def land_run(records: DataFrame, batch_id: int, landing: str, ingest_time: dt.datetime | None = None) -> list[dict]:
+    """Land one run's records: latest row per pair among them, written to the run's own partitions
+    (replacing them if the run is retried). Returns those partitions, none without records."""
+    if records.isEmpty():
+        return []
+    rows = landing_rows(records, ingest_time or dt.datetime.now(dt.timezone.utc))
+    written = Observation()
+    winners = latest_station_rows(rows).observe(written, F.collect_set(F.struct(*INGEST_PARTS)).alias("dates"))
     (
-        winners.hint("rebalance", *INGEST_PARTS)
+        winners.withColumn(RUN_COL, F.lit(int(batch_id)).cast("long"))
+        .hint("rebalance", *INGEST_PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*INGEST_PARTS, RUN_COL)
         .parquet(landing)
     )
-    return True
+    return [date.asDict() | {RUN_COL: int(batch_id)} for date in written.get["dates"]]
 
 
 def land_new_files(spark: SparkSession, inbound: str, landing: str, checkpoint: str) -> None:
@@ -51,10 +60,19 @@ def land_new_files(spark: SparkSession, inbound: str, landing: str, checkpoint:
     land_file_stream(inbound_file_stream(spark, inbound), landing, checkpoint)
 
 
-def land_file_stream(files: DataFrame, landing: str, checkpoint: str) -> None:
-    """One incremental run over a stream of file rows (path, modified_at, content)."""
-    writer = files.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, landing))
-    run_available(writer, checkpoint)
+def land_file_stream(files: DataFrame, landing: str, checkpoint: str, after_run: Callable[[SparkSession, list[dict]], None] | None = None) -> None:
+    """Incremental runs over a stream of file rows (path, modified_at, content), one for each micro-batch.
+
+    ``after_run(session, partitions)`` follows every run that landed rows and belongs to it: a run that
+    stops before its end is repeated whole. Files are parsed by the stream itself, whose plan is made
+    once and not for every run.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if (partitions := land_run(batch, batch_id, landing)) and after_run:
+            after_run(batch.sparkSession, partitions)
+
+    run_available(landing_records(files).writeStream.foreachBatch(run), checkpoint)
 
 
 def register_incremental_landing(spark: SparkSession, path: str, table: str, database: str | None = None) -> str:
@@ -72,27 +90,50 @@ def read_incremental_landing(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(incremental_landing_schema()).parquet(landing).select(*STATION_LANDING_COLUMNS)
 
 
-def stage_new_landing_rows(spark: SparkSession, landing: str, staging_table: str, checkpoint: str) -> None:
-    """One incremental staging run: reload staging with only the landing rows written since
-    the last committed run (id, SAP number and ingest time, nothing deduplicated)."""
-    stream = parquet_stream(spark, landing, incremental_landing_schema())
+def stage_new_landing_rows(spark: SparkSession, landing: str, staging_table: str, partitions: list[dict]) -> None:
+    """Reload staging with only the landing rows of one run (id, SAP number and ingest time, nothing deduplicated).
+
+    Only the folders of the run's ``partitions`` are listed and read, however many runs landed before.
+    """
+    rows = spark.read.schema(incremental_landing_schema()).option("basePath", landing).parquet(*[partition_folder(landing, p) for p in partitions])
+    truncate_and_load(rows.select(*STATION_STAGING_COLUMNS), staging_table)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*STATION_STAGING_COLUMNS)
-        if not rows.isEmpty():
-            truncate_and_load(rows, staging_table)
 
-    run_available(stream.writeStream.foreachBatch(load), checkpoint)
+def land_and_stage_new(files: DataFrame, landing: str, staging_table: str, checkpoint: str) -> None:
+    """Incremental runs over a stream of file rows: land the new files of each, then reload staging with what it landed.
+
+    A run without data records leaves staging as it was.
+    """
+    land_file_stream(files, landing, checkpoint, lambda spark, partitions: stage_new_landing_rows(spark, landing, staging_table, partitions))
+    # A stream has a session of its own; this one may still know the files of an earlier load.
+    files.sparkSession.catalog.refreshTable(staging_table)
 
 
 def land_and_restage(spark: SparkSession, files: DataFrame, landing: str, table: str, staging_table: str, checkpoint: str) -> None:
-    """One incremental run over a stream of file rows: land the new files, refresh the catalog table over
+    """Incremental runs over a stream of file rows: land the new files of each, add them to the catalog table over
     ``landing``, then reload staging with every row of that table, those of earlier runs included.
 
-    Landing takes each file once. The other two steps follow from what landing holds, so a run that
-    stopped between the steps is made good by the next one, also if that one has no new files.
+    Landing takes each file once. What earlier runs landed is registered at the start, so a landing
+    run without the other two steps is made good by the next call, also if that one has no new files.
     Without any landed row, staging stays as it was.
     """
-    land_file_stream(files, landing, checkpoint)
-    if folder_exists(spark, landing):
-        landing_to_staging(spark, register_incremental_landing(spark, landing, table), staging_table)
+    staged = []
+
+    def restage(session: SparkSession, partitions: list[dict]) -> None:
+        # Every run lists all partitions: by few tasks, not by one each.
+        session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
+        if staged or registered:
+            add_partitions(session, table, partitions)
+        else:
+            register_incremental_landing(session, landing, table)
+        landing_to_staging(session, table, staging_table)
+        staged.append(partitions[0][RUN_COL])
+
+    registered = folder_exists(spark, landing) and register_incremental_landing(spark, landing, table)
+    land_file_stream(files, landing, checkpoint, restage)
+    if staged:
+        # The stream has a session of its own; this one may still know the files of an earlier run.
+        spark.catalog.refreshTable(table)
+        spark.catalog.refreshTable(staging_table)
+    elif registered:
+        landing_to_staging(spark, table, staging_table)

@@ -171,3 +171,23 @@ def test_staging_holds_every_landed_row_after_each_run(spark, scratch):
         fh.write(";".join(STATION_KEY) + "\nc;1\n")
     station_stream.land_new_files(spark, inbound_folder, landing, checkpoint)
     assert spark.table(staging).count() == 4 and run() == 5 and run("empty") == 5
+
+
+def test_each_file_of_a_stream_can_be_a_run_of_its_own(spark, scratch):
+    name = os.path.basename(scratch).replace("-", "_")
+    os.makedirs(f"{scratch}/inbound")
+    # Made-up drops: the second has no records, the last repeats a pair.
+    for i, text in enumerate(("a;1\nb;2\n", "", "c;1\n", "a;1\n;3\n")):
+        with open(path := f"{scratch}/inbound/{i}.csv", "w") as fh:
+            fh.write(";".join(STATION_KEY) + "\n" + text)
+        os.utime(path, (1e9 + i, 1e9 + i))
+    for kind, rows in (("all", [(None, "3"), ("a", "1"), ("a", "1"), ("b", "2"), ("c", "1")]), ("new", [(None, "3"), ("a", "1")])):
+        staging, landing = f"staged_{kind}_{name}", f"{scratch}/landing_{kind}"
+        ensure_table(spark, staging, station_staging_schema(), location=f"{scratch}/{staging}")
+        files = inbound_file_stream(spark, f"{scratch}/inbound", max_files_per_trigger=1)
+        if kind == "all":
+            station_stream.land_and_restage(spark, files, landing, f"runs_{name}", staging, f"{scratch}/checkpoint_{kind}")
+        else:
+            station_stream.land_and_stage_new(files, landing, staging, f"{scratch}/checkpoint_{kind}")
+        assert sorted((tuple(r)[:2] for r in spark.table(staging).collect()), key=str) == sorted(rows, key=str)
+        assert station_stream.read_incremental_landing(spark, landing).select("ingest_timestamp").distinct().count() == 3
