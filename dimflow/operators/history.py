@@ -122,7 +122,7 @@ def first_sightings(
     spec: ScdSpec,
     load_col: str,
     rejected: Sequence = (),
-    broadcast: bool = False,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Staged rows of the accepted loads, flagged ``_first_sighting`` when the merge of their
     load inserts them.

@@ -127,12 +127,18 @@ def _staged(stage: DataFrame, spec: ScdSpec, names: Sequence[str]) -> DataFrame:
     return stage.select(*[F.col(c).alias(f"_s_{c}") for c in names])
 
 
-def _match(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool) -> DataFrame:
+def join_side(df: DataFrame, broadcast: bool | None) -> DataFrame:
+    """``df`` marked to be broadcast, or to be shuffled (False), in its next join; None leaves it to Spark.
+
+    Spark's own choice goes by the size of compressed files, of which rows in memory are a multiple.
+    """
+    return df if broadcast is None else df.hint("broadcast" if broadcast else "merge")
+
+
+def _match(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool | None) -> DataFrame:
     """Each dimension row with the staged row of its key when the row is current
     (left join; plain key equality, so NULL keys never match)."""
-    s = _staged(stage, spec, [spec.key, spec.tracked, *spec.attributes])
-    if broadcast:
-        s = F.broadcast(s)
+    s = join_side(_staged(stage, spec, [spec.key, spec.tracked, *spec.attributes]), broadcast)
     cond = (dim[spec.key] == s[f"_s_{spec.key}"]) & dim[spec.is_current]
     return dim.join(s, cond, "left")
 
@@ -148,7 +154,7 @@ def _flags(spec: ScdSpec) -> tuple[Column, Column]:
     return matched & changed, matched & ~changed
 
 
-def close_changed(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool = False) -> DataFrame:
+def close_changed(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool | None = None) -> DataFrame:
     """Current rows whose staged version differs, returned closed (Type 2 close)."""
     close, _ = _flags(spec)
     j = _match(dim, stage, spec, broadcast).where(close)
@@ -162,7 +168,7 @@ def close_changed(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bo
     )
 
 
-def overwrite_unchanged(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool = False) -> DataFrame:
+def overwrite_unchanged(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool | None = None) -> DataFrame:
     """Current rows whose staged version is the same, with attributes overwritten (Type 1)."""
     _, overwrite = _flags(spec)
     attrs = set(spec.attributes)
@@ -178,7 +184,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return out
 
 
-def seen_versions(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool = False) -> DataFrame:
+def seen_versions(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bool | None = None) -> DataFrame:
     """Distinct staged (key, version) pairs that some dimension row carries, NULLs equal.
 
     With ``broadcast`` the staged pairs are broadcast and the dimension is only scanned
@@ -186,8 +192,7 @@ def seen_versions(dim: DataFrame, stage: DataFrame, spec: ScdSpec, broadcast: bo
     """
     kv = stage.select(F.col(spec.key).alias("_k"), F.col(spec.tracked).alias("_v")).distinct()
     d = dim.select(F.col(spec.key).alias("_dk"), F.col(spec.tracked).alias("_dv"))
-    if broadcast:
-        kv = F.broadcast(kv)
+    kv = join_side(kv, broadcast)
     hits = d.join(kv, _null_safe_on(d, kv, [("_dk", "_k"), ("_dv", "_v")]), "left_semi")
     return hits.select(F.col("_dk").alias("_k"), F.col("_dv").alias("_v")).distinct()
 
@@ -204,14 +209,14 @@ def stamp_new_versions(rows: DataFrame, spec: ScdSpec) -> DataFrame:
     )
 
 
-def unseen_versions(stage: DataFrame, dim: DataFrame, spec: ScdSpec, broadcast: bool = False) -> DataFrame:
+def unseen_versions(stage: DataFrame, dim: DataFrame, spec: ScdSpec, broadcast: bool | None = None) -> DataFrame:
     """Staged rows whose (key, version) is in no dimension row, stamped as new versions."""
     if broadcast:
         seen = F.broadcast(seen_versions(dim, stage, spec, broadcast=True))
         cond = _null_safe_on(stage, seen, [(spec.key, "_k"), (spec.tracked, "_v")])
         fresh = stage.join(seen, cond, "left_anti")
     else:
-        d = dim.select(F.col(spec.key).alias("_dk"), F.col(spec.tracked).alias("_dv"))
+        d = join_side(dim.select(F.col(spec.key).alias("_dk"), F.col(spec.tracked).alias("_dv")), broadcast)
         fresh = stage.join(d, _null_safe_on(stage, d, [(spec.key, "_dk"), (spec.tracked, "_dv")]), "left_anti")
     return stamp_new_versions(fresh, spec)
 
@@ -224,7 +229,7 @@ def rewrite_dimension(
     dim: DataFrame,
     stage: DataFrame,
     spec: ScdSpec,
-    broadcast: bool = False,
+    broadcast: bool | None = None,
     with_change: bool = False,
 ) -> DataFrame:
     """Every dimension row after the load's closes and Type 1 overwrites (no inserts)."""
@@ -256,7 +261,7 @@ def merge_dimension(
     dim: DataFrame,
     stage: DataFrame,
     spec: ScdSpec,
-    broadcast: bool = False,
+    broadcast: bool | None = None,
     with_change: bool = False,
     inserts: DataFrame | None = None,
 ) -> DataFrame:
@@ -264,8 +269,8 @@ def merge_dimension(
     by the inserted rows). The caller guarantees one staged row per non-NULL key.
 
     With ``broadcast`` (a load of checked, bounded size) the dimension is rewritten by a
-    map-side broadcast hash join and never shuffled. Otherwise both joins shuffle on their
-    keys and AQE splits skewed partitions. ``inserts``, when the caller already knows which
+    map-side broadcast hash join and never shuffled. With False both joins shuffle on their
+    keys and AQE splits skewed partitions; None leaves the choice to Spark. ``inserts``, when the caller already knows which
     staged rows are unseen, replaces the insert test.
 
     ``with_change`` adds a ``change`` column: 'closed', 'overwritten' (some attribute
@@ -289,7 +294,9 @@ class MergeResult:
     notes: list[str] = field(default_factory=list)
 
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+#: Largest load that is broadcast. Every broadcast passes through Spark's driver, once for each load,
+#: so a long series of large loads is joined by shuffles instead.
+DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def apply_load(

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from dimflow.operators.scd import (
+    LoadProfile,
     ScdSpec,
     apply_load,
     close_changed,
@@ -196,3 +197,10 @@ def test_reopen_latest_gives_every_key_a_current_row(spark):
     assert _sort([tuple(r) for r in repaired.collect()]) == _sort(want)
     again, same = reopen_latest(repaired, SPEC)
     assert again.count() == 0 and _sort([tuple(r) for r in same.collect()]) == _sort(want)
+
+
+def test_large_loads_do_not_pass_through_the_driver(spark):
+    rows, staged = _random_state(spark, 3)
+    dim, stage = spark.createDataFrame(rows, DIM_SCHEMA), spark.createDataFrame(staged, STAGE_SCHEMA)
+    plan = explain_text(apply_load(dim, stage, SPEC, profile=LoadProfile(rows=100_000, repeated_keys=0, bytes=30 << 20)).dimension)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
