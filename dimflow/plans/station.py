@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import ingest_date_parts, utc_date
@@ -50,22 +51,23 @@ def station_rows(files: DataFrame) -> DataFrame:
 
 
 def landing_records(files: DataFrame) -> DataFrame:
-    """Records with the station columns and the string ingest date parts taken from each file's path."""
+    """Records with the station columns, the string ingest date parts taken from each file's path, and ``modified_at``."""
     parts = ingest_date_parts(F.col("path"))
-    return station_rows(files).select(*STATION_COLUMNS, *[parts[p].alias(p) for p in INGEST_PARTS])
+    return station_rows(files).select(*STATION_COLUMNS, *[parts[p].alias(p) for p in INGEST_PARTS], "modified_at")
 
 
-def landing_rows(records: DataFrame, ingest_time: dt.datetime) -> DataFrame:
-    """:func:`landing_records` shaped as landing rows of the run at ``ingest_time``. Not yet deduplicated."""
-    return records.select(*STATION_COLUMNS, F.lit(ingest_time).cast("timestamp").alias("ingest_timestamp"), *INGEST_PARTS)
+def landing_rows(records: DataFrame, ingest_time: dt.datetime | Column, *more: Column) -> DataFrame:
+    """:func:`landing_records` shaped as landing rows of the run at ``ingest_time``, with ``more`` columns. Not yet deduplicated."""
+    return records.select(*STATION_COLUMNS, F.lit(ingest_time).cast("timestamp").alias("ingest_timestamp"), *INGEST_PARTS, *more)
 
 
-def latest_station_rows(rows: DataFrame, by_ingest_time: bool = False) -> DataFrame:
+def latest_station_rows(rows: DataFrame, by_ingest_time: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """One landing row per (station id, SAP number) pair, NULLs equal: the greatest ingest
     (year, month, day) as strings, NULL lowest; with ``by_ingest_time`` the later
-    ``ingest_timestamp`` wins among those. Remaining ties go to a stable row hash."""
+    ``ingest_timestamp`` wins among those. Remaining ties go to a stable row hash. Rows that
+    differ in the columns ``within`` do not compete."""
     order = list(INGEST_PARTS) + (["ingest_timestamp"] if by_ingest_time else [])
-    return latest_per_key(rows, STATION_KEY, order, tiebreak=[row_fingerprint(rows).desc()])
+    return latest_per_key(rows, [*within, *STATION_KEY], order, tiebreak=[row_fingerprint(rows).desc()])
 
 
 @dataclass

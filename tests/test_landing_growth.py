@@ -191,3 +191,28 @@ def test_each_file_of_a_stream_can_be_a_run_of_its_own(spark, scratch):
             station_stream.land_and_stage_new(files, landing, staging, f"{scratch}/checkpoint_{kind}")
         assert sorted((tuple(r)[:2] for r in spark.table(staging).collect()), key=str) == sorted(rows, key=str)
         assert station_stream.read_incremental_landing(spark, landing).select("ingest_timestamp").distinct().count() == 3
+
+
+def test_arrival_days_of_one_batch_stay_runs_of_their_own(spark, scratch):
+    name = os.path.basename(scratch).replace("-", "_")
+    os.makedirs(f"{scratch}/inbound")
+    # Made-up drops of three days, of which the second has two files; all are new to the same run of the stream.
+    for i, (day, text) in enumerate(((0, "a;1\nb;2\n"), (1, "a;1\n"), (1, "a;1\n;3\n"), (2, "a;1\nc;1\na;1\n"))):
+        with open(path := f"{scratch}/inbound/{i}.csv", "w") as fh:
+            fh.write(";".join(STATION_KEY) + "\n" + text)
+        os.utime(path, (1e9 + 86400 * day + i, 1e9 + 86400 * day + i))
+    every = [(None, "3"), ("a", "1"), ("a", "1"), ("a", "1"), ("b", "2"), ("c", "1")]
+    for kind, rows in (("all", every), ("new", [("a", "1"), ("c", "1")])):
+        staging, landing, checkpoint = f"days_{kind}_{name}", f"{scratch}/landing_{kind}", f"{scratch}/checkpoint_{kind}"
+        ensure_table(spark, staging, station_staging_schema(), location=f"{scratch}/{staging}")
+        for _ in range(2):  # the second time, nothing is new
+            files = inbound_file_stream(spark, f"{scratch}/inbound")
+            if kind == "all":
+                station_stream.land_and_restage(spark, files, landing, f"day_runs_{name}", staging, checkpoint, by_day=True)
+            else:
+                station_stream.land_and_stage_new(files, landing, staging, checkpoint, by_day=True)
+            assert sorted((tuple(r)[:2] for r in spark.table(staging).collect()), key=str) == sorted(rows, key=str)
+        landed = station_stream.read_incremental_landing(spark, landing)
+        assert sorted((tuple(r)[:2] for r in landed.collect()), key=str) == sorted(every, key=str)
+        assert landed.select("ingest_timestamp").distinct().count() == 3
+        assert os.listdir(f"{checkpoint}/commits").count("0") == 1 and "1" not in os.listdir(f"{checkpoint}/commits")
