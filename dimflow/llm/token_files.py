@@ -23,6 +23,11 @@ from dimflow.llm.tokens import encoder, id_bytes, ship, with_end
 _WORD = 64
 
 
+def _id_type(bits: int) -> type:
+    """The smallest type for ids of so many bits; moving them takes most of a block's time."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Bit planes of a sequence of ids, with rank and select."""
 
@@ -36,8 +41,9 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> "WaveletMatrix":
         n, words = len(ids), -(-len(ids) // _WORD)
         planes = np.zeros((bits, words * 8), dtype=np.uint8)
+        ids = ids.astype(_id_type(bits))
         for level in range(bits):
-            bit = (ids >> np.uint32(bits - 1 - level)) & np.uint32(1) != 0
+            bit = ids & ids.dtype.type(1 << (bits - 1 - level)) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[level, : len(packed)] = packed
             ids = np.concatenate([ids[~bit], ids[bit]])
@@ -101,14 +107,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order: the partings undone from the last plane up."""
-        out = np.zeros(self.n, dtype=np.uint32)
+        out = np.zeros(self.n, dtype=_id_type(self.bits))
         for level in reversed(range(self.bits)):
             bit = self._bits(level)
             upper = np.empty_like(out)
             upper[~bit] = out[: self.zeros[level]]
-            upper[bit] = out[self.zeros[level]:] | np.uint32(1 << (self.bits - 1 - level))
+            upper[bit] = out[self.zeros[level]:] | out.dtype.type(1 << (self.bits - 1 - level))
             out = upper
-        return out
+        return out.astype(np.uint32)
 
 
 _SCHEMA = "part int, before long, n_tokens long, bits int, keys array<{kind}>, lengths array<long>, planes binary"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -150,10 +151,10 @@ class Encoder:
             cuts = chunk_offsets(data, offsets)
             chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
             coded = pc.dictionary_encode(chunks)
-            distinct = coded.dictionary.to_pylist()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
             if len(self.slots) > CACHED_CHUNKS:
                 self._forget()
-            slots = np.array([self.slots.get(c, -1) for c in distinct], dtype=np.int64)
+            slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), dtype=np.int64, count=len(distinct))
             if len(fresh := np.flatnonzero(slots < 0)):
                 slots[fresh] = np.arange(len(self.slots), len(self.slots) + len(fresh))
                 self._learn([distinct[i] for i in fresh])
