@@ -89,6 +89,7 @@ def _spare(sizes: np.ndarray) -> np.ndarray:
 def _signatures(words_each: int):
     @F.arrow_udf("struct<size:int,set:long,narrow:binary,wide:binary>")
     def signature(texts: pa.Array) -> pa.Array:
+        forget_encoders()
         out = []
         for _, _, hashes, bounds in shingle_sets(texts, words_each):
             out.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds).astype(np.int32)), pa.array(set_keys(hashes, bounds)), bitmaps(hashes, bounds, NARROW), bitmaps(hashes, bounds, WIDE)], names=["size", "set", "narrow", "wide"]))
@@ -257,6 +258,7 @@ def similar_texts(a: Column, b: Column, words_each: int, percent: int) -> Column
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        forget_encoders()
         out = []
         for first in range(0, len(left), 256):
             sets = []

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.llm.tokens import forget_encoders
 from dimflow.llm.words import _LOWER, text_slices
 
 ORDERS = (3, 4, 5, 6)
@@ -49,6 +50,7 @@ class ToxicityModel:
 
     def features(self, texts: pa.Array):
         """Yield (first row, rows, row, feature) with each pair of text and feature once."""
+        forget_encoders()
         table = np.zeros(1 << _TABLE_BITS, dtype=bool)
         table[_slot(self.keys)] = True
         for first, rows, data, offsets in text_slices(texts):
@@ -74,6 +76,7 @@ def _ngram_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and clean texts of (text, toxic) each n-gram occurs."""
 
     def count(batches):
+        forget_encoders()
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for first, rows, data, offsets in text_slices(batch.column(0), 1 << 20):

@@ -13,7 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+#: Bytes of text taken at once. Hashing needs some 60 bytes of memory for each, and a table as long as the next power of two.
+SLICE_BYTES = (1 << 20) - 1
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = 0xD1342543DE82EF95

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dimflow.llm import decontaminate, html_text, neighbours, packing, sharding, similar, substrings, token_files, toxicity, url_filter
+from dimflow.llm import decontaminate, html_text, neighbours, packing, sharding, similar, substrings, token_files, tokens, toxicity, url_filter, words
 from dimflow.llm.tokens import tokenizer_text
 
 WORDS = [f"w{i}" for i in range(400)] + ["Été", "naïve", "a.b", "X-1"]
@@ -282,3 +282,16 @@ def test_malformed_markup_gives_a_defined_text():
     assert html_text.main_text(deep) == line.strip()
     nested = "<div>" * 300 + "<script>no</script><nav>no</nav>" + line + "</div>" * 300 + f"<p>{line}"
     assert html_text.main_text(nested) == f"{line.strip()}\n\n{line.strip()}"
+
+
+def test_texts_taken_at_once_fit_a_small_table(monkeypatch):
+    monkeypatch.setattr(words, "_BYTE_POWERS", words._Powers(words._BASE))
+    for _, _, data, offsets in words.text_slices(pa.array(["some words " * 100] * 5_000)):
+        words.split_words(data, offsets, words.NON_SPACE)
+    assert len(words._BYTE_POWERS.up) <= 1 << 20
+
+
+def test_scoring_frees_what_encoding_left_in_a_worker(monkeypatch):
+    monkeypatch.setattr(tokens, "_ENCODERS", {1: "an encoder"})
+    toxicity.ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0).score(pa.array(["text"]))
+    assert not tokens._ENCODERS
